@@ -131,7 +131,7 @@ def _durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points of call duration as a subscription score, one per distinct duration."""
-    return roc_curve(_durations(spark, data_dir), "duration", F.col("y") == "yes")
+    return roc_curve(_durations(spark, data_dir), "duration", F.coalesce(F.col("y") == "yes", F.lit(False)))
 
 
 def duration_auc(spark: SparkSession, data_dir: str) -> DataFrame:
