@@ -8,29 +8,62 @@ and recompute from their sources if an executor is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.param import Param
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: Rows per partition below which cached training data is merged into fewer partitions.
+ROWS_PER_PARTITION = 100_000
 
 
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory (spilling to disk) for the duration of a fit."""
+    """Keep ``df`` in memory (spilling to disk) for the duration of a fit.
+
+    Iterative fits run one Spark job per pass, so near-empty partitions only add
+    task overhead: once cached, the rows are merged into about one partition per
+    ``ROWS_PER_PARTITION`` rows (a narrow step over the cache, never more
+    partitions than before).  Large inputs keep their partitioning.
+    """
     df.persist(StorageLevel.MEMORY_AND_DISK)
+    merged = None
     try:
-        yield df
+        rows = df.count()
+        wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+        if wanted < df.rdd.getNumPartitions():
+            merged = df.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+            merged.count()
+        yield merged if merged is not None else df
     finally:
+        if merged is not None:
+            merged.unpersist()
         df.unpersist()
 
 
 def fit_pipeline(stages: Sequence, train: DataFrame) -> PipelineModel:
-    """Fit the stages in order on the training rows."""
+    """Fit the stages in order on the training rows.
+
+    The preparation stages are fitted on the cached rows; their output is
+    cached too before the last stage (usually an iterative model) is fitted, so
+    its passes do not recompute the features.
+    """
+    stages = list(stages)
+    if not isinstance(stages[-1], Estimator):
+        with persisted(train) as rows:
+            return Pipeline(stages=stages).fit(rows)
     with persisted(train) as rows:
-        return Pipeline(stages=list(stages)).fit(rows)
+        prepared = Pipeline(stages=stages[:-1]).fit(rows)
+        with persisted(prepared.transform(rows)) as ready:
+            last = stages[-1].fit(ready)
+    return PipelineModel(prepared.stages + [last])
 
 
 def grid(axes: Sequence[tuple[Param, Sequence]]) -> list[dict]:
@@ -44,31 +77,66 @@ def grid(axes: Sequence[tuple[Param, Sequence]]) -> list[dict]:
     return sorted(maps, key=lambda m: [order[i].index(m[p]) for i, p in enumerate(params)])
 
 
-def cross_validate(stages: Sequence, param_maps: list[dict], evaluator, train: DataFrame,
-                   fold_col: str = "fold", parallelism: int = 4) -> CrossValidatorModel:
-    """k-fold cross-validation with folds given by ``fold_col``; refits the best setting on all rows.
+@dataclass
+class Tuned:
+    """Result of cross-validation: the grid, mean fold scores, and the best setting refitted."""
 
-    The whole pipeline, feature stages included, is refitted inside each fold,
-    so no statistic of a validation fold leaks into its training.  On equal
-    scores the earlier grid point wins.
-    """
-    cv = CrossValidator(estimator=Pipeline(stages=list(stages)), estimatorParamMaps=param_maps,
-                        evaluator=evaluator, foldCol=fold_col, parallelism=parallelism)
-    with persisted(train) as rows:
-        return cv.fit(rows)
+    param_maps: list[dict]
+    scores: list[float]
+    best_index: int
+    best_model: PipelineModel
 
 
-def grid_scores(spark: SparkSession, cv_model: CrossValidatorModel, columns: Sequence[tuple[str, Param, str]],
-                metric: str, larger_is_better: bool) -> DataFrame:
+def _score_grid(features: Sequence, model, param_maps: list[dict], evaluator,
+                train: DataFrame, valid: DataFrame, parallelism: int) -> list[float]:
+    """Fit the feature stages once on ``train``, then every grid setting of ``model``; score on ``valid``."""
+    with persisted(train) as rows:
+        prepared = Pipeline(stages=list(features)).fit(rows)
+        with persisted(prepared.transform(rows)) as fit_rows, persisted(prepared.transform(valid)) as eval_rows:
+            fits = model.fitMultiple(fit_rows, param_maps)
+            scores = [0.0] * len(param_maps)
+
+            def one(_):
+                index, fitted = next(fits)
+                return index, evaluator.evaluate(fitted.transform(eval_rows))
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for index, score in pool.map(one, range(len(param_maps))):
+                    scores[index] = score
+    return scores
+
+
+def cross_validate(features: Sequence, model, param_maps: list[dict], evaluator, train: DataFrame,
+                   fold_col: str = "fold", parallelism: int = 4) -> Tuned:
+    """k-fold cross-validation over the distinct values of ``fold_col``; refits the best setting.
+
+    Inside each fold the feature stages are fitted on the fold's training rows
+    only -- no statistic of the validation rows leaks in -- and fitted once for
+    all grid settings; the settings are then fitted concurrently.  On equal mean
+    scores the earlier grid point wins.  The best setting is refitted, features
+    included, on all training rows.
+    """
+    folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
+    totals = [0.0] * len(param_maps)
+    for fold in folds:
+        fold_scores = _score_grid(features, model, param_maps, evaluator,
+                                  train.where(F.col(fold_col) != fold), train.where(F.col(fold_col) == fold),
+                                  parallelism)
+        totals = [t + s for t, s in zip(totals, fold_scores)]
+    means = [t / len(folds) for t in totals]
+    pick = max if evaluator.isLargerBetter() else min
+    best = means.index(pick(means))
+    best_model = fit_pipeline(list(features) + [model.copy(param_maps[best])], train)
+    return Tuned(param_maps, means, best, best_model)
+
+
+def grid_scores(spark: SparkSession, tuned: Tuned, columns: Sequence[tuple[str, Param, str]],
+                metric: str) -> DataFrame:
     """One row per grid point with its mean fold score and ``best`` on the winning row.
 
     ``columns`` names each output column, its param and its SQL type.
     """
-    maps = cv_model.getEstimatorParamMaps()
-    scores = list(cv_model.avgMetrics)
-    pick = max if larger_is_better else min
-    best_score = pick(scores)
-    best = scores.index(best_score)
-    rows = [tuple([m[p] for _, p, _ in columns] + [float(s), i == best]) for i, (m, s) in enumerate(zip(maps, scores))]
+    rows = [tuple([m[p] for _, p, _ in columns] + [float(s), i == tuned.best_index])
+            for i, (m, s) in enumerate(zip(tuned.param_maps, tuned.scores))]
     schema = ", ".join([f"{name} {sql_type}" for name, _, sql_type in columns] + [f"{metric} double", "best boolean"])
     return spark.createDataFrame(rows, schema)

@@ -109,10 +109,9 @@ def subscription_logistic_tuned(spark: SparkSession, data_dir: str) -> DataFrame
     param_maps = grid([(model.regParam, [1.0, 0.1, 0.01]), (model.maxIter, [10, 50, 100])])
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
-    cv_model = cross_validate(feature_stages() + [model], param_maps, evaluator, train)
-    return grid_scores(spark, cv_model, [("reg_param", model.regParam, "double"),
-                                         ("max_iter", model.maxIter, "int")],
-                       "cv_auc", larger_is_better=True)
+    tuned = cross_validate(feature_stages(), model, param_maps, evaluator, train)
+    return grid_scores(spark, tuned, [("reg_param", model.regParam, "double"),
+                                      ("max_iter", model.maxIter, "int")], "cv_auc")
 
 
 def subscription_with_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
