@@ -40,3 +40,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; filters and column selections reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_schemas(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
+    """(table_name, position, column_name, data_type) for every column of the input tables.
+
+    Only the Parquet footers are read; ``data_type`` is Spark's short type name
+    (``string``, ``int``, ``bigint``, ``double``, ``float``, ``timestamp_ntz``...).
+    """
+    rows = []
+    for name in tables:
+        for position, field in enumerate(read_table(spark, data_dir, name).schema.fields, start=1):
+            rows.append((name, position, field.name, field.dataType.simpleString()))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

@@ -63,3 +63,12 @@ def test_no_python_in_plans(spark, small_dir):
     for job, _, _ in CASES:
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_table_schemas_match_sql(spark, request, folder):
+    from tabwise.sources.tables import table_schemas
+    from tabwise.sources.tables_sql import TABLE_COLUMNS_SQL
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same(table_schemas(spark, data_dir), data_dir, TABLE_COLUMNS_SQL)
