@@ -2,12 +2,16 @@
 
 ``bank_contacts`` holds one row per client contact; rows that share a
 ``contact_id`` are exact copies of one contact and count once, so every question
-starts from one row per ``contact_id`` (a shuffle on that key, which spreads
-evenly).  Values compare exactly: case and trailing spaces make distinct values.
+starts from one row per ``contact_id``.  Because copies are exact, removing
+duplicate rows over just the columns a question needs gives that: a hash
+aggregation (combined map-side) over a scan that reads only those columns.
+Values compare exactly: case and trailing spaces make distinct values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +21,18 @@ from tabwise.operators.stats import category_index_map, column_modes
 from tabwise.sources.tables import BANK_CATEGORICAL, BANK_NUMERIC, BANK_PREDICTORS, read_table
 
 
-def contacts(spark: SparkSession, data_dir: str, table: str = "bank_contacts") -> DataFrame:
-    """One row per contact_id of a bank campaign table."""
-    return read_table(spark, data_dir, table).dropDuplicates(["contact_id"])
+def contacts(spark: SparkSession, data_dir: str, table: str = "bank_contacts",
+             columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per contact_id of a bank campaign table, with ``columns`` (all when None)."""
+    rows = read_table(spark, data_dir, table)
+    if columns is not None:
+        rows = rows.select("contact_id", *[c for c in columns if c != "contact_id"])
+    return rows.distinct()
 
 
 def average_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the known ages over distinct contacts."""
-    return contacts(spark, data_dir).agg(F.avg("age").alias("avg_age"))
+    return contacts(spark, data_dir, columns=["age"]).agg(F.avg("age").alias("avg_age"))
 
 
 def distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,18 +43,18 @@ def distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct contacts per job (NULL is its own group)."""
-    return contacts(spark, data_dir).groupBy("job").agg(F.count(F.lit(1)).alias("n"))
+    return contacts(spark, data_dir, columns=["job"]).groupBy("job").agg(F.count(F.lit(1)).alias("n"))
 
 
 def average_age_by_marital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean known age and number of contacts per marital status."""
-    return contacts(spark, data_dir).groupBy("marital").agg(
+    return contacts(spark, data_dir, columns=["marital", "age"]).groupBy("marital").agg(
         F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("n"))
 
 
 def subscription_rate_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of contacts who subscribed, per job, best-responding jobs first."""
-    rates = contacts(spark, data_dir).groupBy("job").agg(
+    rates = contacts(spark, data_dir, columns=["job", "y"]).groupBy("job").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"),
     ).withColumn("rate", F.col("subscribed") / F.col("contacts"))
@@ -55,12 +63,12 @@ def subscription_rate_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_numeric_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means of the ten numeric client columns, in one aggregation."""
-    return contacts(spark, data_dir).agg(*[F.avg(c).alias(c) for c in BANK_NUMERIC])
+    return contacts(spark, data_dir, columns=BANK_NUMERIC).agg(*[F.avg(c).alias(c) for c in BANK_NUMERIC])
 
 
 def bank_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent known value of each categorical column, with its count."""
-    modes = column_modes(contacts(spark, data_dir), BANK_CATEGORICAL, ("unknown",))
+    modes = column_modes(contacts(spark, data_dir, columns=BANK_CATEGORICAL), BANK_CATEGORICAL, ("unknown",))
     return modes.select("column_name", "mode", "n")
 
 
@@ -72,13 +80,14 @@ def flag(column: str):
 
 def bank_flags_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yes/no/unknown credit flags of each contact as booleans."""
-    return contacts(spark, data_dir).select(
-        "contact_id", *[flag(c).alias(f"{c}_flag") for c in ("default", "housing", "loan")])
+    credit = ("default", "housing", "loan")
+    return contacts(spark, data_dir, columns=credit).select(
+        "contact_id", *[flag(c).alias(f"{c}_flag") for c in credit])
 
 
 def approx_age_quartiles_by_marital(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate age quartiles per marital status from mergeable quantile sketches (no sort)."""
-    known = contacts(spark, data_dir).where(F.col("age").isNotNull())
+    known = contacts(spark, data_dir, columns=["marital", "age"]).where(F.col("age").isNotNull())
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy)
     return known.groupBy("marital").agg(q.alias("q"), F.count(F.lit(1)).alias("n")).select(
         "marital", F.col("q")[0].cast("int").alias("q1"), F.col("q")[1].cast("int").alias("median"),
@@ -98,7 +107,7 @@ def bank_category_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_numeric_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine numeric predictors of each contact, standardised, one row per contact and column."""
-    table = contacts(spark, data_dir)
+    table = contacts(spark, data_dir, columns=BANK_PREDICTORS)
     scaled = ColumnStandardizer(inputCols=list(BANK_PREDICTORS), outputCols=list(BANK_PREDICTORS)).fit(table)
     wide = scaled.transform(table.select("contact_id", *BANK_PREDICTORS))
     return wide.unpivot(["contact_id"], list(BANK_PREDICTORS), "column_name", "scaled")

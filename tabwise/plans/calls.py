@@ -7,6 +7,8 @@ from partial aggregates combined map-side, never from gathered call lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,20 @@ from tabwise.plans.bank import contacts
 from tabwise.sources.tables import read_table
 
 
-def calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per call_id of the call log."""
-    return read_table(spark, data_dir, "call_log").dropDuplicates(["call_id"])
+def calls(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per call_id of the call log, with ``columns`` (all when None).
+
+    Redeliveries are exact copies, so removing duplicate rows over the needed
+    columns gives one row per call from a pruned scan and a hash aggregation.
+    """
+    rows = read_table(spark, data_dir, "call_log")
+    if columns is not None:
+        rows = rows.select("call_id", *[c for c in columns if c != "call_id"])
+    return rows.distinct()
+
+
+#: Call-log columns the per-client counts use.
+COUNTED = ["contact_id", "call_ts", "outcome"]
 
 
 def calls_per_contact(call_rows: DataFrame) -> DataFrame:
@@ -43,15 +56,15 @@ def with_call_counts(clients: DataFrame, call_rows: DataFrame) -> DataFrame:
 
 def contact_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct calls, answered calls and the last call time of each client."""
-    clients = contacts(spark, data_dir).select("contact_id")
-    return with_call_counts(clients, calls(spark, data_dir)).select(
+    clients = contacts(spark, data_dir, columns=[])
+    return with_call_counts(clients, calls(spark, data_dir, COUNTED)).select(
         "contact_id", "calls", "answered", "last_call_ts")
 
 
 def subscription_rate_by_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription rate of clients grouped by how many calls they received."""
-    clients = contacts(spark, data_dir).select("contact_id", "y")
-    counted = with_call_counts(clients, calls(spark, data_dir))
+    clients = contacts(spark, data_dir, columns=["y"])
+    counted = with_call_counts(clients, calls(spark, data_dir, COUNTED))
     rates = counted.groupBy("calls").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"),
@@ -61,7 +74,7 @@ def subscription_rate_by_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_calls_per_agent(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact distinct calls and estimated distinct clients per agent."""
-    return calls(spark, data_dir).groupBy("agent").agg(
+    return calls(spark, data_dir, ["agent", "contact_id"]).groupBy("agent").agg(
         F.count(F.lit(1)).alias("calls"),
         F.approx_count_distinct("contact_id", rsd).alias("clients"),
     )

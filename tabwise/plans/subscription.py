@@ -116,7 +116,7 @@ def subscription_logistic_tuned(spark: SparkSession, data_dir: str) -> DataFrame
 
 def subscription_with_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with each client's number of distinct calls added as a feature."""
-    rows = with_call_counts(subscription_rows(spark, data_dir), calls(spark, data_dir))
+    rows = with_call_counts(subscription_rows(spark, data_dir), calls(spark, data_dir, ["contact_id"]))
     rows = rows.withColumn("calls_feature", F.col("calls").cast("double"))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     stages = feature_stages(("age", "duration", "calls_feature")) + [logistic_model()]
@@ -125,7 +125,7 @@ def subscription_with_call_counts(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contacts(spark, data_dir).select("duration", "y")
+    return contacts(spark, data_dir, columns=["duration", "y"])
 
 
 def duration_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
