@@ -36,6 +36,9 @@ def ingest_page_views(spark: SparkSession, source: str, folder: str, files_per_b
     good = F.col("views").isNotNull() & F.col("size").isNotNull()
     for name, rows in (("good", good), ("quarantine", ~good)):
         stream = read_stream(spark, source, schema, files_per_batch).where(rows)
+        if name == "good":
+            # Cluster each batch by hour so every task writes a few hour folders, not all of them.
+            stream = stream.repartition("hour")
         writer = (stream.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
                   .option("path", f"{folder}/{name}"))
