@@ -28,7 +28,7 @@ from tabwise.operators.models import cross_validate, fit_pipeline, grid, grid_sc
 from tabwise.operators.split import fold_of, split_side
 from tabwise.plans.bank import contacts
 from tabwise.plans.birthdates import with_age
-from tabwise.plans.calls import calls, with_call_counts
+from tabwise.plans.calls import COUNTED, calls, with_call_counts
 
 #: Client categories used as indexed features.
 INDEXED = ("job", "marital", "education", "default", "housing", "loan")
@@ -116,7 +116,7 @@ def subscription_logistic_tuned(spark: SparkSession, data_dir: str) -> DataFrame
 
 def subscription_with_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with each client's number of distinct calls added as a feature."""
-    rows = with_call_counts(subscription_rows(spark, data_dir), calls(spark, data_dir, ["contact_id"]))
+    rows = with_call_counts(subscription_rows(spark, data_dir), calls(spark, data_dir, COUNTED))
     rows = rows.withColumn("calls_feature", F.col("calls").cast("double"))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     stages = feature_stages(("age", "duration", "calls_feature")) + [logistic_model()]
