@@ -19,7 +19,7 @@ from tabwise.operators.features import encoded_feature_stages
 from tabwise.operators.models import fit_pipeline
 from tabwise.plans.bank import contacts
 from tabwise.plans.trees import count_by_species
-from tabwise.runtime import fresh_folder
+from tabwise.runtime import fresh_folder, made_here
 from tabwise.sources.delimited import conform, read_delimited, underscore_names, write_delimited
 from tabwise.sources.lines import drop_header_lines, field, integer_field, read_lines
 from tabwise.sources.schemas import BANK_BIRTHDATES, BANK_CONTACTS, PASSENGERS_TEST
@@ -90,13 +90,19 @@ def birth_date_export(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 
 
 def export_species_counts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Write the per-species tree counts as Parquet, replacing the folder's contents; return them read back."""
-    count_by_species(spark, data_dir).write.mode("overwrite").parquet(folder)
+    """Write the per-species tree counts as Parquet and return them read back.
+
+    A folder this run created (see :func:`tabwise.runtime.fresh_folder`) has its
+    earlier contents replaced; any other existing folder is refused, so data
+    the job did not write is never deleted.
+    """
+    mode = "overwrite" if made_here(folder) else "errorifexists"
+    count_by_species(spark, data_dir).write.mode(mode).parquet(folder)
     return spark.read.parquet(folder)
 
 
 def count_by_species_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-species tree counts exported to a fresh Parquet folder and read back."""
+    """Per-species tree counts exported to the job's Parquet folder and read back."""
     return export_species_counts(spark, data_dir, fresh_folder(spark, "species_counts"))
 
 

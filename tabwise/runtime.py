@@ -27,6 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE_HERE: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/tabwise/{purpose}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tabwise/{purpose}/{uuid.uuid4().hex}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` was handed out by :func:`fresh_folder` in this process.
+
+    Writers replace the contents only of such folders; any other existing path
+    is refused rather than deleted.
+    """
+    return path.rstrip("/") in _MADE_HERE

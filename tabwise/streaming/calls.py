@@ -28,17 +28,22 @@ def known_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder: str,
-                 files_per_batch: int | None = None) -> None:
+                 files_per_batch: int | None = None, dedupe_window: str = "1 day") -> None:
     """Merge new calls into ``folder/calls``; calls to unknown clients go to ``folder/quarantine``.
 
-    A call id already seen in any earlier batch is dropped (the set of seen ids
-    is the stream's state, kept in the checkpoint).  Each batch writes
-    ``batch=<id>`` folders with overwrite, so a replayed batch replaces its own
-    output and a restart neither loses nor repeats a call.
+    Redeliveries are exact copies, logged at the same time as the original and
+    stored next to it, so a call id is dropped when it was already seen within
+    ``dedupe_window`` of log time; the ids seen lately are the stream's state,
+    kept in the checkpoint and bounded by that window rather than by the whole
+    history.  Each batch writes ``batch=<id>`` folders with overwrite, so a
+    replayed batch replaces its own output and a restart neither loses nor
+    repeats a call.
     """
     schema = spark.read.parquet(source).schema
     calls = (read_stream(spark, source, schema, files_per_batch)
-             .dropDuplicates(["call_id"])
+             .withColumn("logged", event_time("logged_at"))
+             .withWatermark("logged", dedupe_window)
+             .dropDuplicatesWithinWatermark(["call_id"])
              .withColumn("channel", F.lower("channel"))
              .join(contacts, "contact_id", "left"))
 

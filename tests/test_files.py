@@ -41,13 +41,24 @@ def test_export_refuses_existing_path(spark, small_dir):
         files.export_birth_dates(table, path)
 
 
-def test_species_export_replaces_folder(spark, small_dir, odd_dir):
-    folder = os.path.join(_scratch(), "species")
+def test_species_export_replaces_its_own_folder(spark, small_dir, odd_dir):
+    from tabwise.runtime import fresh_folder
+
+    folder = fresh_folder(spark, "species_test")
     files.export_species_counts(spark, odd_dir, folder)
     got = files.export_species_counts(spark, small_dir, folder)
     assert sorted(got.collect()) == sorted(trees.count_by_species(spark, small_dir).collect())
 
 
+def test_species_export_refuses_foreign_folder(spark, small_dir):
+    folder = _scratch()
+    with open(os.path.join(folder, "keep.txt"), "w") as fh:
+        fh.write("not written by the export")
+    with pytest.raises(Exception):
+        files.export_species_counts(spark, small_dir, folder)
+    assert os.path.exists(os.path.join(folder, "keep.txt"))
+
+
 def test_feature_table_layout(spark, small_dir):
     table = files.bank_feature_table(spark, small_dir)
     index = {(r.column_name, r.value): r.category_index
