@@ -111,3 +111,17 @@ def bank_numeric_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = ColumnStandardizer(inputCols=list(BANK_PREDICTORS), outputCols=list(BANK_PREDICTORS)).fit(table)
     wide = scaled.transform(table.select("contact_id", *BANK_PREDICTORS))
     return wide.unpivot(["contact_id"], list(BANK_PREDICTORS), "column_name", "scaled")
+
+
+def subscription_rate_by_age_band(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Share of contacts who subscribed per age band (``width`` years wide), youngest band first.
+
+    Contacts without an age are left out; a band starts at a multiple of ``width``.
+    """
+    aged = contacts(spark, data_dir, columns=["age", "y"]).where(F.col("age").isNotNull())
+    banded = aged.withColumn("age_band", (F.floor(F.col("age") / width) * width).cast("int"))
+    rates = banded.groupBy("age_band").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"),
+    ).withColumn("rate", F.col("subscribed") / F.col("contacts"))
+    return rates.orderBy("age_band")

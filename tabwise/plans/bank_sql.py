@@ -102,3 +102,11 @@ SELECT l.contact_id, l.column_name,
        CASE WHEN s.s IS NULL OR s.s = 0 OR isnan(s.s) THEN 0.0 ELSE COALESCE((l.value - s.m) / s.s, 0.0) END AS scaled
 FROM long l JOIN stats s USING (column_name)
 """
+
+SUBSCRIPTION_RATE_BY_AGE_BAND_SQL = f"""
+SELECT age_band, contacts, subscribed, subscribed / contacts AS rate
+FROM (SELECT CAST(FLOOR(age / 10) * 10 AS INTEGER) AS age_band, COUNT(*) AS contacts,
+             COUNT(*) FILTER (WHERE y = 'yes') AS subscribed
+      FROM {_CONTACTS} WHERE age IS NOT NULL GROUP BY 1)
+ORDER BY age_band
+"""

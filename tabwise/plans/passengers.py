@@ -98,3 +98,13 @@ def survival_sex_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     test = read_table(spark, data_dir, "passengers_test").select(
         "PassengerId", F.when(F.col("Sex") == "female", 1).otherwise(0).alias("prediction"))
     return outcome_counts(test, read_table(spark, data_dir, "passenger_outcomes"))
+
+
+def survival_rate_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of training passengers who survived per port of embarkation as stored (blank and NULL kept)."""
+    train = read_table(spark, data_dir, "passengers_train")
+    rates = train.groupBy(F.col("Embarked").alias("embarked")).agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.count(F.when(F.col("Survived") == 1, 1)).alias("survivors"),
+    ).withColumn("rate", F.col("survivors") / F.col("passengers"))
+    return rates.orderBy(F.asc_nulls_last("embarked"))

@@ -54,3 +54,10 @@ SELECT o.Survived AS survived, CASE WHEN t.Sex = 'female' THEN 1 ELSE 0 END AS p
 FROM passengers_test t JOIN passenger_outcomes o ON o.PassengerId = t.PassengerId
 GROUP BY 1, 2
 """
+
+SURVIVAL_RATE_BY_PORT_SQL = """
+SELECT embarked, passengers, survivors, survivors / passengers AS rate
+FROM (SELECT Embarked AS embarked, COUNT(*) AS passengers, COUNT(*) FILTER (WHERE Survived = 1) AS survivors
+      FROM passengers_train GROUP BY Embarked)
+ORDER BY embarked NULLS LAST
+"""

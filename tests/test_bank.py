@@ -20,6 +20,7 @@ CASES = [
     (bank.bank_unknown_imputed, sql.UNKNOWN_CATEGORIES_FILLED_SQL, False),
     (bank.bank_category_index_map, sql.CATEGORY_INDEX_MAP_SQL, False),
     (bank.bank_numeric_scaled, sql.SCALED_PREDICTORS_SQL, False),
+    (bank.subscription_rate_by_age_band, sql.SUBSCRIPTION_RATE_BY_AGE_BAND_SQL, True),
 ]
 
 

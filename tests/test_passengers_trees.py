@@ -16,6 +16,7 @@ CASES = [
     (passengers.count_by_sex, psql.PASSENGERS_BY_SEX_SQL, False),
     (passengers.survival_rate_by_class_sex, psql.SURVIVAL_RATE_BY_CLASS_SEX_SQL, True),
     (passengers.survival_sex_baseline, psql.WOMEN_SURVIVE_OUTCOMES_SQL, False),
+    (passengers.survival_rate_by_port, psql.SURVIVAL_RATE_BY_PORT_SQL, True),
     (trees.count_by_species, tsql.TREES_PER_SPECIES_SQL, True),
     (trees.count_by_species_all, tsql.TREES_PER_SPECIES_VALUE_SQL, True),
     (trees.height_by_species, tsql.HEIGHT_BY_SPECIES_SQL, False),
