@@ -16,14 +16,21 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up locally if missing."""
+    """The shared checkpoint folder of the session, set up locally if missing.
+
+    The folder named by ``spark.checkpoint.dir`` is also registered as the
+    context's checkpoint directory when none is set, so iterative models
+    (boosted trees) can cut their lineage there.
+    """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tabwise-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
