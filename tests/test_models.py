@@ -144,3 +144,28 @@ def test_clusters_cover_every_contact(spark, small_dir):
     assert len(rows) == contacts(spark, small_dir).count() == len({r.contact_id for r in rows})
     assert {r.cluster for r in rows} <= set(range(4))
     assert all(r.distance >= 0 for r in rows)
+
+
+def test_model_comparison(spark, mid_dir):
+    rows = {r.model: r for r in age_models.age_model_comparison(spark, mid_dir).collect()}
+    assert set(rows) == {"mean", "linear", "gbt", "gbt_tuned"}
+    n_test = age_models.age_rows(spark, mid_dir).where("side = 'test'").count()
+    assert {r.test_rows for r in rows.values()} == {n_test}
+    assert rows["mean"].test_rmse == pytest.approx(_mean_rmse(spark, mid_dir))
+    assert rows["linear"].test_rmse < rows["mean"].test_rmse
+    assert rows["gbt_tuned"].test_rmse < rows["mean"].test_rmse
+
+
+def test_clusters_tighten_the_spread(spark, small_dir):
+    from tabwise.operators.features import encoded_feature_stages
+    from tabwise.operators.models import fit_pipeline
+    from tabwise.sources.tables import BANK_CATEGORICAL, BANK_PREDICTORS
+
+    table = contacts(spark, small_dir)
+    prepared = fit_pipeline(encoded_feature_stages(BANK_CATEGORICAL, BANK_PREDICTORS, unseen="keep"), table)
+    feats = {r.contact_id: r.features.toArray() for r in prepared.transform(table).collect()}
+    assigned = {r.contact_id: r.distance for r in clusters.contact_clusters(spark, small_dir).collect()}
+    x = np.array([feats[c] for c in sorted(feats)])
+    total = float(((x - x.mean(axis=0)) ** 2).sum())
+    within = sum(d * d for d in assigned.values())
+    assert within < 0.9 * total
