@@ -44,18 +44,19 @@ def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder:
              .withColumn("logged", event_time("logged_at"))
              .withWatermark("logged", dedupe_window)
              .dropDuplicatesWithinWatermark(["call_id"])
-             .withColumn("channel", F.lower("channel"))
-             .join(contacts, "contact_id", "left"))
+             .withColumn("channel", F.lower("channel")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Joined per micro-batch as a batch query, so adaptive execution can
+        # broadcast a small client list or split a client holding many calls.
+        checked = batch.join(contacts, "contact_id", "left").persist()
         try:
-            batch.where(F.col("known")).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
+            checked.where(F.col("known")).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
                 f"{folder}/calls/batch={batch_id}")
-            batch.where(F.col("known").isNull()).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
+            checked.where(F.col("known").isNull()).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
                 f"{folder}/quarantine/batch={batch_id}")
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     run_to_end(calls.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/_checkpoints/calls"))
 
