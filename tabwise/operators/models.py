@@ -114,19 +114,21 @@ def cross_validate(features: Sequence, model, param_maps: list[dict], evaluator,
     only -- no statistic of the validation rows leaks in -- and fitted once for
     all grid settings; the settings are then fitted concurrently.  On equal mean
     scores the earlier grid point wins.  The best setting is refitted, features
-    included, on all training rows.
+    included, on all training rows.  The training rows are cached once for all
+    folds, so their preparation (deduplication, splitting) runs once.
     """
-    folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
-    totals = [0.0] * len(param_maps)
-    for fold in folds:
-        fold_scores = _score_grid(features, model, param_maps, evaluator,
-                                  train.where(F.col(fold_col) != fold), train.where(F.col(fold_col) == fold),
-                                  parallelism)
-        totals = [t + s for t, s in zip(totals, fold_scores)]
-    means = [t / len(folds) for t in totals]
-    pick = max if evaluator.isLargerBetter() else min
-    best = means.index(pick(means))
-    best_model = fit_pipeline(list(features) + [model.copy(param_maps[best])], train)
+    with persisted(train) as rows:
+        folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
+        totals = [0.0] * len(param_maps)
+        for fold in folds:
+            fold_scores = _score_grid(features, model, param_maps, evaluator,
+                                      rows.where(F.col(fold_col) != fold), rows.where(F.col(fold_col) == fold),
+                                      parallelism)
+            totals = [t + s for t, s in zip(totals, fold_scores)]
+        means = [t / len(folds) for t in totals]
+        pick = max if evaluator.isLargerBetter() else min
+        best = means.index(pick(means))
+        best_model = fit_pipeline(list(features) + [model.copy(param_maps[best])], rows)
     return Tuned(param_maps, means, best, best_model)
 
 
