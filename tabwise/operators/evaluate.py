@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwise.runtime import checkpoint_root
+
 
 def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: the root mean square error and the number of rows scored."""
@@ -57,10 +59,17 @@ def descending_running_totals(df: DataFrame, order: str, values: Sequence[str],
 
 
 def score_counts(scored: DataFrame, score: str, positive: Column) -> DataFrame:
-    """(score, pos, neg): positives and negatives per distinct score, combined map-side."""
-    return (scored.where(F.col(score).isNotNull())
-            .groupBy(score)
-            .agg(F.count(F.when(positive, 1)).alias("pos"), F.count(F.when(~positive, 1)).alias("neg")))
+    """(score, pos, neg): positives and negatives per distinct score, combined map-side.
+
+    The counts are read several times (cut points, range totals, running sums),
+    so they are checkpointed to the session's shared checkpoint folder: one
+    pass over the scored rows, and no lineage to recompute after a lost executor.
+    """
+    checkpoint_root(scored.sparkSession)
+    counts = (scored.where(F.col(score).isNotNull())
+              .groupBy(score)
+              .agg(F.count(F.when(positive, 1)).alias("pos"), F.count(F.when(~positive, 1)).alias("neg")))
+    return counts.checkpoint(eager=True)
 
 
 def _share(column: str, total: int) -> Column:
