@@ -122,3 +122,9 @@ def test_daily_calls_survive_restart(spark, request, folder):
     _release(paths[2:], source)
     mark = cs.stream_daily_calls(spark, source, out, files_per_batch=1)
     assert_same(cs.daily_calls(spark, source, out, mark), d, sql.ON_TIME_DAILY_CALLS_SQL)
+    closed = spark.read.parquet(f"{out}/closed")
+    assert closed.count() == closed.select("contact_id", "call_date").distinct().count()
+    late = spark.read.parquet(f"{out}/late").count()
+    _, n_late = duckdb_rows(d, "SELECT COUNT(*) FROM call_log "
+                               "WHERE logged_at > CAST(CAST(call_ts AS DATE) AS TIMESTAMP) + INTERVAL 3 DAY")
+    assert late == n_late[0][0]
