@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tabwise.functions.dates import DEFAULT_AS_OF
 from tabwise.operators.evaluate import exact_auc, outcome_table, roc_curve
+from tabwise.operators.features import OrderedIndexes
 from tabwise.operators.models import cross_validate, fit_pipeline, grid, grid_scores
 from tabwise.operators.split import fold_of, split_side
 from tabwise.plans.bank import contacts
@@ -63,10 +64,9 @@ def logistic_model(reg_param: float = 0.1, max_iter: int = 50) -> LogisticRegres
 
 
 def forest_model() -> RandomForestClassifier:
-    """Bagged shallow trees over all features: the outcome rests mostly on one monotone score
-    (duration), which deep trees on sampled features fit worse than many shallow ones."""
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=3,
-                                  featureSubsetStrategy="all", maxBins=64, seed=7)
+    """200 trees of depth 6 on sampled features, leaves of at least 10 clients."""
+    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=6,
+                                  featureSubsetStrategy="sqrt", minInstancesPerNode=10, maxBins=64, seed=7)
 
 
 def _predictions(model, test: DataFrame, *extra: str) -> DataFrame:
@@ -79,10 +79,10 @@ def _predictions(model, test: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _fit_and_score(spark, data_dir, estimator) -> DataFrame:
+def _fit_and_score(spark, data_dir, *stages) -> DataFrame:
     rows = subscription_rows(spark, data_dir)
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-    return _predictions(fit_pipeline(feature_stages() + [estimator], train), test)
+    return _predictions(fit_pipeline(feature_stages() + list(stages), train), test)
 
 
 def subscription_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,13 @@ def subscription_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-forest subscription predictions for test clients."""
-    return _fit_and_score(spark, data_dir, forest_model())
+    """Random-forest subscription predictions for test clients.
+
+    The category indexes are used as ordered numbers, as in the logistic model;
+    as nominal features the trees chase category subsets and score worse on
+    held-out clients.
+    """
+    return _fit_and_score(spark, data_dir, OrderedIndexes(inputCol="features"), forest_model())
 
 
 def subscription_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,3 +169,12 @@ def test_clusters_tighten_the_spread(spark, small_dir):
     total = float(((x - x.mean(axis=0)) ** 2).sum())
     within = sum(d * d for d in assigned.values())
     assert within < 0.9 * total
+
+
+def test_forest_quality_does_not_hinge_on_partitioning(spark, mid_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert _auc(subscription.subscription_forest(spark, mid_dir)) >= 0.80
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
