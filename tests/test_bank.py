@@ -73,3 +73,9 @@ def test_table_schemas_match_sql(spark, request, folder):
 
     data_dir = request.getfixturevalue(folder)
     assert_same(table_schemas(spark, data_dir), data_dir, TABLE_COLUMNS_SQL)
+
+
+def test_copies_removed_by_hash_aggregation_over_pruned_scan(spark, small_dir):
+    plan = bank.count_by_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert "ReadSchema: struct<contact_id:bigint,job:string>" in plan

@@ -178,3 +178,12 @@ def test_forest_quality_does_not_hinge_on_partitioning(spark, mid_dir):
         assert _auc(subscription.subscription_forest(spark, mid_dir)) >= 0.80
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_cached_training_rows_are_merged_into_few_partitions(spark, small_dir):
+    from tabwise.operators.models import persisted
+
+    rows = age_models.age_rows(spark, small_dir).repartition(16)
+    with persisted(rows) as cached:
+        assert cached.rdd.getNumPartitions() == 1
+        assert cached.count() == rows.count()
