@@ -13,6 +13,7 @@ from tabwise.functions.dates import completed_years
 from tabwise.plans import bank, files, trees
 from tabwise.plans.bank import contacts
 from tabwise.sources.logs import read_page_list, read_page_logs
+from tabwise.sources.schemas import BANK_CONTACTS
 from tabwise.sources.tables import BANK_CATEGORICAL, read_table
 
 
@@ -126,3 +127,24 @@ def test_passenger_reader_handles_crlf_and_quotes(spark):
     assert rows[0].Age == 22.5 and rows[1].Age is None
     assert rows[0].Cabin is None and rows[1].Embarked in ("", None)
     assert dict(files.load_passengers(spark, folder).dtypes)["PassengerId"] == "bigint"
+
+
+@pytest.mark.parametrize("infer", [True, False])
+def test_bank_extract_with_and_without_inference(spark, infer):
+    folder = _scratch()
+    # Client lines made up for the test: dotted indicator names, padded text, empty fields.
+    header = ("contact_id;age;job;marital;education;default;housing;loan;contact;month;day_of_week;"
+              "duration;campaign;pdays;previous;poutcome;emp.var.rate;cons.price.idx;cons.conf.idx;"
+              "euribor3m;nr.employed;y")
+    lines = [header,
+             "5000000001;41;technician ;married;basic.9y;no;yes;no;cellular;may;mon;"
+             "261;1;999;0;nonexistent;1.1;93.994;-36.4;4.857;5191.0;no",
+             "5000000002;;;single;unknown;unknown;;no;telephone;jun;fri;;2;3;1;success;-1.8;92.893;-46.2;1.299;5099.1;yes"]
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = files.load_bank_extract(spark, folder, infer=infer)
+    assert df.dtypes == [(f.name, f.dataType.simpleString()) for f in BANK_CONTACTS.fields]
+    rows = {r.contact_id: r for r in df.collect()}
+    assert rows[5000000001].job == "technician " and rows[5000000001].emp_var_rate == 1.1
+    assert rows[5000000002].age is None and rows[5000000002].job is None
+    assert rows[5000000002].duration is None and rows[5000000002].y == "yes"
