@@ -9,6 +9,7 @@ batch replayed after a failure replaces its own output instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,13 @@ def final_watermark(query: StreamingQuery) -> dt.datetime:
 
 
 def latest_version(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The newest ``version=N`` sub-folder of a folder of complete result versions."""
-    versions = spark.read.schema(schema.add("version", "long")).parquet(folder)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+    """The newest ``version=N`` sub-folder of a folder of complete result versions.
+
+    The version is found from the listed file paths, without reading any data,
+    and only that version's files are read.
+    """
+    paths = spark.read.schema(schema).parquet(folder).inputFiles()
+    numbers = [int(m.group(1)) for m in (re.search(r"/version=(\d+)/", p) for p in paths) if m]
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/version={max(numbers)}")
