@@ -121,3 +121,28 @@ def test_name_words(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r.w for r in df.select(name_words(F.col("name")).alias("w")).collect()]
     assert got == [[w.lower() for w in regex.findall(r"\p{L}+", n)] for n in names]
+
+
+def modes_rule(values: list[str | None]) -> tuple[str | None, int]:
+    """Most frequent value other than NULL and 'unknown'; ties to the smallest; (None, 0) if none."""
+    counts: dict[str, int] = {}
+    for v in values:
+        if v is not None and v != "unknown":
+            counts[v] = counts.get(v, 0) + 1
+    if not counts:
+        return None, 0
+    best = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    return best[0], best[1]
+
+
+category = st.sampled_from(["a", "b", "B", "a ", "é", "unknown", None])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(category, category), min_size=1, max_size=40))
+def test_column_modes_follow_the_rule(spark, rows):
+    from tabwise.operators.stats import column_modes
+
+    df = spark.createDataFrame(rows, "x string, y string")
+    got = {r.column_name: (r.mode, r.n) for r in column_modes(df, ["x", "y"]).collect()}
+    assert got == {"x": modes_rule([r[0] for r in rows]), "y": modes_rule([r[1] for r in rows])}
