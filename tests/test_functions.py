@@ -146,3 +146,18 @@ def test_column_modes_follow_the_rule(spark, rows):
     df = spark.createDataFrame(rows, "x string, y string")
     got = {r.column_name: (r.mode, r.n) for r in column_modes(df, ["x", "y"]).collect()}
     assert got == {"x": modes_rule([r[0] for r in rows]), "y": modes_rule([r[1] for r in rows])}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 4) | st.none()), max_size=60),
+       st.lists(st.tuples(st.sampled_from(["k2", "k3", "k4"]), st.sampled_from(["x", "y", "Y"])), max_size=10))
+def test_cogroup_lists_every_value(spark, left, right):
+    from tabwise.operators.collect import cogroup
+
+    lhs = spark.createDataFrame(left, "k string, v long")
+    rhs = spark.createDataFrame(right, "k string, w string")
+    got = {r.k: (r.vs, r.ws) for r in cogroup(lhs, rhs, ["k"], "v", "w", "vs", "ws").collect()}
+    keys = {k for k, _ in left} | {k for k, _ in right}
+    want = {k: (sorted(v for kk, v in left if kk == k and v is not None),
+                sorted(w for kk, w in right if kk == k)) for k in keys}
+    assert got == want
