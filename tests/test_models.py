@@ -187,3 +187,18 @@ def test_cached_training_rows_are_merged_into_few_partitions(spark, small_dir):
     with persisted(rows) as cached:
         assert cached.rdd.getNumPartitions() == 1
         assert cached.count() == rows.count()
+
+
+def test_client_segments_have_positive_silhouette(spark, small_dir):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from tabwise.operators.features import encoded_feature_stages
+    from tabwise.operators.models import fit_pipeline
+    from tabwise.sources.tables import BANK_CATEGORICAL, BANK_PREDICTORS
+
+    table = contacts(spark, small_dir)
+    model = fit_pipeline(encoded_feature_stages(BANK_CATEGORICAL, BANK_PREDICTORS, unseen="keep")
+                         + [clusters.segment_model()], table)
+    scored = model.transform(table)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
+    assert silhouette > 0.1
