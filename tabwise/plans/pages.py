@@ -114,7 +114,7 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def page_title_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levenshtein distance, in code points, between each page's readable name and its logged title."""
-    names = topic_pages(spark, data_dir).select("site", "url", "pagename").distinct()
+    names = read_table(spark, data_dir, "page_names").select("site", "url", "pagename").distinct()
     return names.withColumn("distance", F.levenshtein("pagename", "url"))
 
 
