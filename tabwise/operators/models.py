@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -87,44 +87,38 @@ class Tuned:
     best_model: PipelineModel
 
 
-def _score_grid(features: Sequence, model, param_maps: list[dict], evaluator,
-                train: DataFrame, valid: DataFrame, parallelism: int) -> list[float]:
-    """Fit the feature stages once on ``train``, then every grid setting of ``model``; score on ``valid``."""
-    with persisted(train) as rows:
-        prepared = Pipeline(stages=list(features)).fit(rows)
-        with persisted(prepared.transform(rows)) as fit_rows, persisted(prepared.transform(valid)) as eval_rows:
-            fits = model.fitMultiple(fit_rows, param_maps)
-            scores = [0.0] * len(param_maps)
-
-            def one(_):
-                index, fitted = next(fits)
-                return index, evaluator.evaluate(fitted.transform(eval_rows))
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for index, score in pool.map(one, range(len(param_maps))):
-                    scores[index] = score
-    return scores
-
-
 def cross_validate(features: Sequence, model, param_maps: list[dict], evaluator, train: DataFrame,
-                   fold_col: str = "fold", parallelism: int = 4) -> Tuned:
+                   fold_col: str = "fold", parallelism: int = 12) -> Tuned:
     """k-fold cross-validation over the distinct values of ``fold_col``; refits the best setting.
 
     Inside each fold the feature stages are fitted on the fold's training rows
     only -- no statistic of the validation rows leaks in -- and fitted once for
-    all grid settings; the settings are then fitted concurrently.  On equal mean
+    all grid settings.  Every (fold, setting) fit then runs concurrently, up to
+    ``parallelism`` at a time, over the cached prepared folds.  On equal mean
     scores the earlier grid point wins.  The best setting is refitted, features
-    included, on all training rows.  The training rows are cached once for all
-    folds, so their preparation (deduplication, splitting) runs once.
+    included, on all training rows, which are cached once for all folds.
     """
-    with persisted(train) as rows:
+    with ExitStack() as cached:
+        rows = cached.enter_context(persisted(train))
         folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
-        totals = [0.0] * len(param_maps)
+        prepared = []
         for fold in folds:
-            fold_scores = _score_grid(features, model, param_maps, evaluator,
-                                      rows.where(F.col(fold_col) != fold), rows.where(F.col(fold_col) == fold),
-                                      parallelism)
-            totals = [t + s for t, s in zip(totals, fold_scores)]
+            fold_rows = cached.enter_context(persisted(rows.where(F.col(fold_col) != fold)))
+            stages = Pipeline(stages=list(features)).fit(fold_rows)
+            prepared.append((cached.enter_context(persisted(stages.transform(fold_rows))),
+                             cached.enter_context(persisted(stages.transform(rows.where(F.col(fold_col) == fold))))))
+
+        def score(task: tuple[int, int]) -> tuple[int, float]:
+            fold, setting = task
+            fit_rows, eval_rows = prepared[fold]
+            fitted = model.copy(param_maps[setting]).fit(fit_rows)
+            return setting, evaluator.evaluate(fitted.transform(eval_rows))
+
+        totals = [0.0] * len(param_maps)
+        tasks = [(f, m) for f in range(len(folds)) for m in range(len(param_maps))]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for setting, value in pool.map(score, tasks):
+                totals[setting] += value
         means = [t / len(folds) for t in totals]
         pick = max if evaluator.isLargerBetter() else min
         best = means.index(pick(means))
