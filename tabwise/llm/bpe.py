@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -139,12 +140,13 @@ def _codec(path: str) -> tuple[BpeCodec, dict[str, tuple[int, str, str]]]:
     return BpeCodec(path), {}
 
 
-def encoded_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
     """Encode and decode every text; one row per document with counts and digests.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.  NULL and empty texts
     have no ids and decode to the empty text.  Returns ``doc_id``, ``n_tokens``, ``ids_sha256``
-    (of the decimal ids joined by one space) and ``decoded_sha256`` (of the decoded text).
+    (of the decimal ids joined by one space) and ``decoded_sha256`` (of the decoded text); ``with_ids``
+    adds the ids themselves as the array ``ids``.
 
     Merges never cross white space, so texts are encoded word by word and each task keeps the
     words it has met, up to a fixed number.  This needs a vocabulary that drops white space.
@@ -153,7 +155,7 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = _codec(tokenizer_path)
         for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
+            counts, ids_digests, text_digests, numbers = [], [], [], []
             for text in batch.column(1).to_pylist():
                 words = (text or "").replace("\n", " ").split(" ")
                 if missing := list(set(words).difference(known)):
@@ -167,11 +169,11 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
                 counts.append(sum([x[0] for x in found]))
                 ids_digests.append(hashlib.sha256(" ".join([x[1] for x in found]).encode()).hexdigest())
                 text_digests.append(hashlib.sha256(" ".join([x[2] for x in found]).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return documents.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+                if with_ids:
+                    numbers.append(np.array(" ".join([x[1] for x in found]).split(), np.int32))
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(numbers, pa.list_(pa.int32()))] * with_ids, names)
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    names = [x.split()[0] for x in schema.split(", ")]
+    return documents.select("doc_id", "text").mapInArrow(encode, schema)
