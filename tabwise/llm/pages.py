@@ -292,5 +292,6 @@ def main_text(pages: DataFrame, model: ChainField | None = None) -> DataFrame:
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    chosen = pages.select("page_id", "url", "html")
-    return chosen.mapInArrow(extract, chosen.drop("html").schema.add("text", "string").add("n_chars", "long"))
+    return pages.select("page_id", "url", "html").mapInArrow(
+        extract, "page_id long, url string, text string, n_chars long"
+    )

@@ -18,6 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: most labelled texts of each class that a model is fitted on, chosen by hash of their id
 SAMPLE_PER_CLASS = 5_000
@@ -143,7 +144,7 @@ def scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     kept = documents.drop("score", "predicted")
     place = kept.columns.index("text")
-    schema = kept.schema.add("score", "double")
+    schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
     return kept.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
