@@ -29,7 +29,7 @@ from tabwise.runtime import fresh_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: texts of so many bytes are searched for equal sets within a task before any are sent on
-TASK_BYTES = 16 << 20
+TASK_BYTES = 8 << 20
 #: members compared with each other at once
 PART_MEMBERS = 512
 _COLUMNS_AT_ONCE = 8192

@@ -20,6 +20,8 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
 BLOCK_BYTES = 1 << 20
+#: rows whose texts are copied out of a batch together
+ROWS_AT_ONCE = 256
 
 
 class _Powers:
@@ -72,7 +74,8 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     A text is never cut, so a longer text makes a longer block.
     """
     ids, texts, total = [], [], 0
-    for batch in batches:
+    slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
+    for batch in slices:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
             ids.append(doc)
             texts.append(text or b"")
