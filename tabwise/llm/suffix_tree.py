@@ -276,24 +276,34 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         times = np.where(word[place] == hashes, times[place], 0)
         distinct, inverse = np.unique(docs, return_inverse=True)
         n = len(distinct)
-        return pa.table(
-            {
-                "doc_id": np.concatenate([own, distinct]),
-                "n_tokens": np.concatenate([sizes, np.zeros(n, np.int64)]),
-                "n_known": np.concatenate([known, np.bincount(inverse, times > 0, n).astype(np.int64)]),
-                "base": np.concatenate([base, np.bincount(inverse, np.log10(times + 1.0), n)]),
-                "score": np.concatenate([scores, np.bincount(inverse, common.root(times), n)]),
-            }
+        owners, nothing = np.concatenate([own, distinct]), np.zeros(n, np.int64)
+        found = pack(
+            buckets_of(owners, count),
+            own=owners,
+            sizes=np.concatenate([sizes, nothing]).astype(np.int32),
+            known=np.concatenate([known, np.bincount(inverse, times > 0, n).astype(np.int64)]).astype(np.int32),
+            base=np.concatenate([base, np.bincount(inverse, np.log10(times + 1.0), n)]),
+            scores=np.concatenate([scores, np.bincount(inverse, common.root(times), n)]),
+        )
+        return pa.Table.from_batches([found])
+
+    def summed(table: pa.Table) -> pa.Table:
+        own, sizes, known, base, scores = unpack(
+            table, own=np.int64, sizes=np.int32, known=np.int32, base=np.float64, scores=np.float64
         )
+        docs, of = np.unique(own, return_inverse=True)
+        counts = {k: np.bincount(of, x, len(docs)).astype(np.int64) for k, x in (("n_tokens", sizes), ("n_known", known))}
+        sums = {k: np.bincount(of, x, len(docs)) for k, x in (("base", base), ("score", scores))}
+        return pa.table({"doc_id": docs, **counts, **sums})
 
     packed = documents.select("doc_id", "text").mapInArrow(spread, schema(*columns))
     known = words.where(F.octet_length("word") > 0).select("hash", "n").mapInArrow(listed, schema(*columns))
     return (
         packed.unionAll(known)
         .groupBy("bucket")
-        .applyInArrow(looked_up, "doc_id long, n_tokens long, n_known long, base double, score double")
-        .groupBy("doc_id")
-        .agg(*(F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base", "score")))
+        .applyInArrow(looked_up, schema("own", "sizes", "known", "base", "scores"))
+        .groupBy("bucket")
+        .applyInArrow(summed, "doc_id long, n_tokens long, n_known long, base double, score double")
         .select(
             "doc_id",
             "n_tokens",
