@@ -32,6 +32,7 @@ LENGTH = 100
 ANCHOR = 24
 #: stretches of so much text are compared within a task before any are sent on
 TASK_BYTES = 16 << 20
+PASSAGES_AT_ONCE = 4_000
 NO_ID = -(2**63)
 
 
@@ -212,9 +213,14 @@ def repeated_starts(passages: list[bytes], docs: np.ndarray, starts: np.ndarray)
 
 
 def _compare_passages(table: pa.Table) -> pa.Table:
-    found = list(
-        repeated_starts(table["passage"].to_pylist(), table["id"].to_numpy(), table["start"].to_numpy())
-    )
+    """Compare passages with the same anchor, as many anchors at once as fit ``PASSAGES_AT_ONCE``."""
+    table = table.sort_by("anchor")
+    found, begin = [], 0
+    for end in runs(table["anchor"].to_numpy())[1:].tolist():
+        if end - begin >= PASSAGES_AT_ONCE or end == table.num_rows:
+            part = table.slice(begin, end - begin)
+            found += repeated_starts(part["passage"].to_pylist(), part["id"].to_numpy(), part["start"].to_numpy())
+            begin = end
     ids, starts, ends = zip(*found, strict=True) if found else ((), (), ())
     return pa.table({"id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()), "end": pa.array(ends, pa.int64())})
 
