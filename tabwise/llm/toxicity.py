@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 #: most labelled texts of each class that a model is fitted on, chosen by hash of their id
-SAMPLE_PER_CLASS = 5_000
+SAMPLE_PER_CLASS = 2_000
 #: most bytes of one labelled text used for fitting
 SAMPLE_BYTES = 50_000
 
