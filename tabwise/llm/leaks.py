@@ -25,8 +25,8 @@ from tabwise.llm.words import blocks, joined, mix, running_hash, span_hashes, wo
 
 ITEMS_PER_BLOCK = 5_000
 SEED_WORDS = 4
-#: a seed is rare when its words would meet by chance less than once in so many places
-RARE = 1e9
+#: a seed is rare when its words would meet by chance less often than this in the whole corpus
+RARE = 0.1
 #: share of an item's words that must align, counted less each difference
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
@@ -79,7 +79,7 @@ class _Items:
         for k, words in enumerate(self.words):
             chance = share[np.searchsorted(self.vocabulary, words)]
             sums = np.convolve(chance, np.ones(SEED_WORDS), "valid") if len(words) >= SEED_WORDS else np.zeros(0)
-            at = np.flatnonzero(sums < -np.log(RARE))
+            at = np.flatnonzero(sums + np.log(total + 1) < np.log(RARE))
             found.append(np.stack([_seeds(words)[at], np.full(len(at), k, np.uint64), at.astype(np.uint64)]))
         seeds, self.item, self.at = np.concatenate([*found, np.zeros((3, 0), np.uint64)], 1)
         order = np.argsort(seeds, kind="stable")

@@ -252,7 +252,9 @@ def _marked(documents: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "end")).alias("gone_parts"))
     )
     spans = known.select("id", F.col("gone").alias("gone_whole")).join(parts, "id", "left")
-    return documents.join(spans, own == F.col("id"), "left").drop("id")
+    # as one column, so that no name of the table can clash
+    rows = documents.select(own.alias("id"), F.struct(*(F.col(f"`{x}`") for x in documents.columns)).alias("row"))
+    return rows.join(spans, "id", "left").select("row.*", "gone_whole", "gone_parts")
 
 
 def _spans(whole: bytes | None, parts: list[dict] | None) -> np.ndarray:
