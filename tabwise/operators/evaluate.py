@@ -99,7 +99,7 @@ def exact_auc(scored: DataFrame, score: str, positive: Column) -> DataFrame:
     # Positives strictly above a score are the running total minus those at the score itself.
     wins = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)
     agg = cum.agg(F.sum(wins).alias("wins"), F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    pairs = F.col("positives") * F.col("negatives")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     return agg.select(
         F.when(pairs > 0, F.col("wins") / pairs).alias("auc"),
         F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),

@@ -20,31 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-#: Rows per partition below which cached training data is merged into fewer partitions.
-ROWS_PER_PARTITION = 100_000
-
-
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory (spilling to disk) for the duration of a fit.
-
-    Iterative fits run one Spark job per pass, so near-empty partitions only add
-    task overhead: once cached, the rows are merged into about one partition per
-    ``ROWS_PER_PARTITION`` rows (a narrow step over the cache, never more
-    partitions than before).  Large inputs keep their partitioning.
-    """
+    """Keep ``df`` in memory (spilling to disk) for the duration of a fit, partitioned as it is."""
     df.persist(StorageLevel.MEMORY_AND_DISK)
-    merged = None
     try:
-        rows = df.count()
-        wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-        if wanted < df.rdd.getNumPartitions():
-            merged = df.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-            merged.count()
-        yield merged if merged is not None else df
+        yield df
     finally:
-        if merged is not None:
-            merged.unpersist()
         df.unpersist()
 
 

@@ -32,10 +32,14 @@ def column_modes(df: DataFrame, columns: Sequence[str],
     long = long_values(df.select(*[known_value(c, missing).alias(c) for c in columns]), columns)
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     rank_key = F.struct(F.col("value").isNull(), -F.col("n"), F.col("value"))
-    return counts.groupBy("column_name").agg(
+    modes = counts.groupBy("column_name").agg(
         F.min_by("value", rank_key).alias("mode"),
-        F.coalesce(F.max(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n"),
     )
+    # an empty table has no counts, but its columns still get their rows
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(modes, "column_name", "left").select(
+        "column_name", "mode", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def category_index_map(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from tabwise.operators.models import fit_pipeline
 from tabwise.plans.bank import contacts
 from tabwise.plans.trees import count_by_species
 from tabwise.runtime import fresh_folder, made_here
-from tabwise.sources.delimited import conform, read_delimited, underscore_names, write_delimited
+from tabwise.sources.delimited import conform, read_delimited, read_keeping_text, underscore_names, write_delimited
 from tabwise.sources.lines import drop_header_lines, field, integer_field, read_lines
 from tabwise.sources.schemas import BANK_BIRTHDATES, BANK_CONTACTS, PASSENGERS_TEST
 from tabwise.sources.tables import BANK_CATEGORICAL, BANK_PREDICTORS, read_table
@@ -45,7 +45,7 @@ def load_bank_extract(spark: SparkSession, path: str, infer: bool = True) -> Dat
         header_names = [DOTTED_INDICATORS.get(f.name, f.name) for f in BANK_CONTACTS.fields]
         raw = read_delimited(spark, path, ";", schema=_renamed(BANK_CONTACTS, header_names))
         return underscore_names(raw)
-    return conform(underscore_names(read_delimited(spark, path, ";")), BANK_CONTACTS)
+    return conform(underscore_names(read_keeping_text(spark, path, ";", BANK_CONTACTS)), BANK_CONTACTS)
 
 
 def _renamed(schema: StructType, names: list[str]) -> StructType:
@@ -54,12 +54,12 @@ def _renamed(schema: StructType, names: list[str]) -> StructType:
 
 def load_campaign_extract(spark: SparkSession, path: str) -> DataFrame:
     """The later campaign from ';'-separated files with a header; birth dates stay text as written."""
-    return conform(underscore_names(read_delimited(spark, path, ";")), BANK_BIRTHDATES)
+    return conform(underscore_names(read_keeping_text(spark, path, ";", BANK_BIRTHDATES)), BANK_BIRTHDATES)
 
 
 def load_passengers(spark: SparkSession, path: str) -> DataFrame:
     """Passengers from ','-separated files with a header (CRLF or LF), quoted names with doubled quotes."""
-    return conform(read_delimited(spark, path, ","), PASSENGERS_TEST)
+    return conform(read_keeping_text(spark, path, ",", PASSENGERS_TEST), PASSENGERS_TEST)
 
 
 def average_age_of_lines(spark: SparkSession, path: str, header: str, sep: str = ";",

@@ -37,7 +37,7 @@ INDEXED = ("job", "marital", "education", "default", "housing", "loan")
 
 def subscription_rows(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """One row per client of the later campaign with age, label, side and fold."""
-    rows = with_age(contacts(spark, data_dir, "bank_birthdates"), as_of)
+    rows = with_age(contacts(spark, data_dir, "bank_birthdates", columns=["birth_date", "duration", "y", *INDEXED]), as_of)
     return rows.withColumns({
         "age": F.col("age").cast("double"),
         "duration": F.col("duration").cast("double"),
@@ -113,7 +113,7 @@ def subscription_logistic_tuned(spark: SparkSession, data_dir: str) -> DataFrame
     # Grid order settles ties: larger reg_param first, then fewer iterations.
     param_maps = grid([(model.regParam, [1.0, 0.1, 0.01]), (model.maxIter, [10, 50, 100])])
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
+                                              metricName="areaUnderROC", numBins=0)
     tuned = cross_validate(feature_stages(), model, param_maps, evaluator, train)
     return grid_scores(spark, tuned, [("reg_param", model.regParam, "double"),
                                       ("max_iter", model.maxIter, "int")], "cv_auc")

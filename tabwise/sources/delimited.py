@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, header: bool = True,
@@ -31,6 +31,17 @@ def read_delimited(spark: SparkSession, path: str, sep: str, header: bool = True
     return reader.option("inferSchema", True).option("samplingRatio", 1.0).csv(path)
 
 
+def read_keeping_text(spark: SparkSession, path: str, sep: str, target: StructType) -> DataFrame:
+    """Read delimited files with inferred types, but every column that ``target`` has as text as it is written.
+
+    Inferring alone would turn a text column of digits into numbers and lose leading zeros.
+    """
+    text = {f.name for f in target.fields if isinstance(f.dataType, StringType)}
+    inferred = read_delimited(spark, path, sep).schema
+    fixed = [StructField(f.name, StringType() if f.name.replace(".", "_") in text else f.dataType) for f in inferred.fields]
+    return read_delimited(spark, path, sep, schema=StructType(fixed))
+
+
 def underscore_names(df: DataFrame) -> DataFrame:
     """Replace dots in column names by underscores, so columns can be selected by name."""
     return df.toDF(*[c.replace(".", "_") for c in df.columns])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tabwise.sources.delimited import read_delimited
 from tabwise.sources.schemas import PAGE_LIST, PAGE_LOG_LINE
 
-#: How the hour appears in a log file's name.
-HOUR_IN_NAME = r"([0-9]{8}-[0-9]{6})"
+#: How the hour appears in a log file's path; folders further up may be dated too, so the last one counts.
+HOUR_IN_NAME = r".*([0-9]{8}-[0-9]{6})"
 
 
 def read_page_logs(spark: SparkSession, pattern: str) -> DataFrame:

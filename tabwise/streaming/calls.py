@@ -1,21 +1,23 @@
-"""Streaming jobs over call records arriving in log order.
+"""Streaming jobs over call records, in whatever order their files arrive.
 
 * :func:`ingest_calls` keeps one row per call (redeliveries dropped), lower-cases
   the channel and sets calls to unknown clients aside.
-* :func:`stream_daily_calls` counts calls per client and day, closing a day two
-  days after it ends; records arriving later go to a late output.
+* :func:`stream_daily_calls` counts calls per client and day; records arriving
+  more than two days after the day ended go to a late output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwise.runtime import fresh_folder
 from tabwise.sources.tables import read_table, table_path
-from tabwise.streaming.common import event_time, final_watermark, read_stream, run_to_end
+from tabwise.streaming.common import read_stream, run_to_end, write_batch
 
 CALL_COLUMNS = ["call_id", "contact_id", "call_ts", "duration_s", "channel", "outcome", "agent", "logged_at"]
 
@@ -27,38 +29,54 @@ def known_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.withColumn("known", F.lit(True))
 
 
+def _new_calls(batch: DataFrame, folders: list[str], batch_id: int) -> DataFrame:
+    """One row per call of the batch that no other batch has stored in ``folders``.
+
+    Copies of a call start at the same time, so only stored calls of the batch's time span are read.
+    """
+    first, last = batch.agg(F.min("call_ts"), F.max("call_ts")).first()
+    stored = [
+        batch.sparkSession.read.schema("call_id bigint, call_ts timestamp_ntz, batch int").parquet(folder)
+        .where(F.col("batch") != batch_id)
+        .where(F.col("call_ts").between(F.lit(first), F.lit(last)))
+        .select("call_id")
+        for folder in folders
+    ]
+    return batch.dropDuplicates(["call_id"]).join(reduce(DataFrame.union, stored), "call_id", "left_anti")
+
+
+def _prepare(spark: SparkSession, folders: list[str], schema: StructType) -> None:
+    """Give each folder an empty first part, so that it can be read before any batch is written."""
+    for folder in folders:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch=-1")
+
+
 def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder: str,
-                 files_per_batch: int | None = None, dedupe_window: str = "1 day") -> None:
+                 files_per_batch: int | None = None) -> None:
     """Merge new calls into ``folder/calls``; calls to unknown clients go to ``folder/quarantine``.
 
-    Redeliveries are exact copies, logged at the same time as the original and
-    stored next to it, so a call id is dropped when it was already seen within
-    ``dedupe_window`` of log time; the ids seen lately are the stream's state,
-    kept in the checkpoint and bounded by that window rather than by the whole
-    history.  Each batch writes ``batch=<id>`` folders with overwrite, so a
-    replayed batch replaces its own output and a restart neither loses nor
-    repeats a call.
+    A call is stored once, however often and in whatever order its records arrive: each micro-batch
+    drops the calls that earlier ones have stored.  Batches write ``batch=<id>`` folders with
+    overwrite, so a replayed batch replaces its own output and a restart neither loses nor repeats a
+    call.
     """
     schema = spark.read.parquet(source).schema
-    calls = (read_stream(spark, source, schema, files_per_batch)
-             .withColumn("logged", event_time("logged_at"))
-             .withWatermark("logged", dedupe_window)
-             .dropDuplicatesWithinWatermark(["call_id"])
-             .withColumn("channel", F.lower("channel")))
+    folders = [f"{folder}/calls", f"{folder}/quarantine"]
+    _prepare(spark, folders, schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Joined per micro-batch as a batch query, so adaptive execution can
         # broadcast a small client list or split a client holding many calls.
-        checked = batch.join(contacts, "contact_id", "left").persist()
+        new = _new_calls(batch, folders, batch_id).withColumn("channel", F.lower("channel"))
+        checked = new.join(contacts, "contact_id", "left").persist()
         try:
-            checked.where(F.col("known")).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
-                f"{folder}/calls/batch={batch_id}")
-            checked.where(F.col("known").isNull()).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
-                f"{folder}/quarantine/batch={batch_id}")
+            write_batch(checked.where(F.col("known")).select(*CALL_COLUMNS), folders[0], batch_id)
+            write_batch(checked.where(F.col("known").isNull()).select(*CALL_COLUMNS), folders[1], batch_id)
         finally:
             checked.unpersist()
 
-    run_to_end(calls.writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/_checkpoints/calls"))
+    run_to_end(read_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(merge)
+               .option("checkpointLocation", f"{folder}/_checkpoints/calls"))
 
 
 def read_calls(spark: SparkSession, folder: str, schema, part: str = "calls") -> DataFrame:
@@ -90,49 +108,38 @@ def _daily_totals(rows: DataFrame, *keys: str) -> DataFrame:
         F.coalesce(F.sum("duration_s"), F.lit(0)).cast("bigint").alias("talk_seconds"))
 
 
-def stream_daily_calls(spark: SparkSession, source: str, folder: str,
-                       files_per_batch: int | None = None) -> dt.datetime:
-    """Calls per (client, day), each day appended to ``folder/closed`` once closed; late records to
-    ``folder/late``.
+def stream_daily_calls(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> None:
+    """Store calls whose records came in time in ``folder/on_time``, once each, others in ``folder/late``.
 
-    Event time is the start of the call day.  Records arrive in log order and
-    never before the call, so a watermark of three days (the day itself plus
-    the two days allowed) closes a day only after all its on-time records
-    arrived and never drops one.  Redelivered calls are dropped by call id
-    within the same bound.  Returns the final watermark.
+    Whether a record is late follows from its own times, not from what arrived before it, so every
+    record counts once in whatever order files arrive.
     """
     schema = spark.read.parquet(source).schema
-    late = _with_day(read_stream(spark, source, schema, files_per_batch)).where(~F.col("on_time"))
-    run_to_end(late.select(*CALL_COLUMNS).writeStream.format("parquet").option("path", f"{folder}/late")
-               .option("checkpointLocation", f"{folder}/_checkpoints/late"))
-    on_time = (_with_day(read_stream(spark, source, schema, files_per_batch)).where(F.col("on_time"))
-               .withColumn("event_day", event_time(F.col("call_date").cast("timestamp_ntz")))
-               .withWatermark("event_day", f"{24 + int(ALLOWED_DELAY.total_seconds() // 3600)} hours")
-               .dropDuplicates(["call_id", "event_day"]))
-    closed = _daily_totals(on_time, "event_day", "call_date").drop("event_day")
-    query = run_to_end(closed.writeStream.format("parquet").outputMode("append")
-                       .option("path", f"{folder}/closed")
-                       .option("checkpointLocation", f"{folder}/_checkpoints/closed"))
-    return final_watermark(query)
-
-
-def daily_calls(spark: SparkSession, source: str, folder: str, watermark: dt.datetime) -> DataFrame:
-    """Closed days as appended, plus the still-open days totalled from their raw on-time records."""
-    closed = spark.read.schema(
-        "contact_id bigint, call_date date, calls bigint, answered bigint, talk_seconds bigint").parquet(
-        f"{folder}/closed")
-    recent = (_with_day(spark.read.parquet(source)
-                        .where(F.col("call_ts") >= F.lit(watermark - dt.timedelta(days=1))))
-              .where(F.col("on_time")).dropDuplicates(["call_id"]))
-    still_open = _daily_totals(recent, "call_date").join(
-        closed.select("contact_id", "call_date"), ["contact_id", "call_date"], "left_anti")
-    cols = ["contact_id", "call_date", "calls", "answered", "talk_seconds"]
-    return closed.select(*cols).unionByName(still_open.select(*cols))
+    kept = f"{folder}/on_time"
+    _prepare(spark, [kept], schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dated = _with_day(batch).persist()
+        try:
+            on_time = dated.where(F.col("on_time")).select(*CALL_COLUMNS)
+            write_batch(_new_calls(on_time, [kept], batch_id).select(*CALL_COLUMNS), kept, batch_id)
+            write_batch(dated.where(~F.col("on_time")).select(*CALL_COLUMNS), f"{folder}/late", batch_id)
+        finally:
+            dated.unpersist()
+
+    run_to_end(read_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(store)
+               .option("checkpointLocation", f"{folder}/_checkpoints/calls"))
+
+
+def daily_calls(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Calls per client and day over all micro-batches so far."""
+    stored = _with_day(read_calls(spark, folder, schema, "on_time"))
+    return _daily_totals(stored, "call_date").select("contact_id", "call_date", "calls", "answered", "talk_seconds")
 
 
 def calls_per_contact_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily call counts per client from the streaming job, late records set aside."""
     folder = fresh_folder(spark, "daily_calls_stream")
     source = table_path(data_dir, "call_log")
-    mark = stream_daily_calls(spark, source, folder)
-    return daily_calls(spark, source, folder, mark)
+    stream_daily_calls(spark, source, folder)
+    return daily_calls(spark, folder, spark.read.parquet(source).schema)

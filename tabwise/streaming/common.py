@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: sources, event time, running to the end of input.
+"""Shared pieces of the streaming jobs: sources, outputs, running to the end of input.
 
 Every job keeps its progress in a checkpoint folder, so a stopped job restarts
 where it left off.  Outputs are either Spark's file sink (exactly-once through
@@ -8,11 +8,9 @@ batch replayed after a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,13 +30,6 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(watched_path(path))
 
 
-def event_time(wall_clock: Column | str) -> Column:
-    """A wall-clock ``timestamp_ntz`` as a UTC ``timestamp``, usable for watermarks."""
-    c = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.second(c), F.lit("UTC"))
-
-
 def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -46,13 +37,9 @@ def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def final_watermark(query: StreamingQuery) -> dt.datetime:
-    """The last watermark of a query as a naive UTC wall-clock time (epoch if none)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return dt.datetime(1970, 1, 1)
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write what one micro-batch adds to ``folder``; a replayed batch replaces its own part."""
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def latest_version(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

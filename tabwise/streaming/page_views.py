@@ -4,14 +4,12 @@
   hour and sets rows without a view count or size aside.
 * :func:`stream_topic_totals` keeps the per-language topic totals complete as
   rows arrive; late rows count whenever they come.
-* :func:`stream_hourly_site_totals` closes each (site, hour) a day after the
-  hour ends and appends it once; rows arriving later go to a late-rows output.
+* :func:`stream_hourly_site_totals` adds up each (site, hour); rows arriving more
+  than a day after the hour ended go to a late-rows output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -19,12 +17,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tabwise.plans.pages import PAGE_KEY, topic_pages
 from tabwise.runtime import fresh_folder
 from tabwise.sources.tables import table_path
-from tabwise.streaming.common import (
-    event_time, final_watermark, latest_version, read_stream, run_to_end,
-)
+from tabwise.streaming.common import latest_version, read_stream, run_to_end, write_batch
 
 LOG_COLUMNS = ["site", "url", "views", "size", "hour", "loaded_at"]
 
+#: Most tasks that write the rows of one hour in one micro-batch.
+TASKS_PER_HOUR = 8
+
 TOTALS_SCHEMA = StructType([StructField("language", StringType()), StructField("pagename", StringType()),
                             StructField("total_views", LongType())])
 
@@ -37,8 +36,8 @@ def ingest_page_views(spark: SparkSession, source: str, folder: str, files_per_b
     for name, rows in (("good", good), ("quarantine", ~good)):
         stream = read_stream(spark, source, schema, files_per_batch).where(rows)
         if name == "good":
-            # Cluster each batch by hour so every task writes a few hour folders, not all of them.
-            stream = stream.repartition("hour")
+            # Cluster each batch by hour so a task writes few hour folders; the page's hash spreads a large hour.
+            stream = stream.repartition("hour", F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOUR)))
         writer = (stream.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
                   .option("path", f"{folder}/{name}"))
@@ -105,46 +104,35 @@ def _hourly_totals(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def stream_hourly_site_totals(spark: SparkSession, source: str, folder: str,
-                              files_per_batch: int | None = None) -> dt.datetime:
-    """Hourly totals per site, each hour appended to ``folder/closed`` once it is closed.
-
-    Rows arriving more than a day after their hour ended go to ``folder/late``.
-    Rows arrive in load order and are never loaded before their hour, so a
-    watermark of 26 hours on the hour closes an hour only after every on-time
-    row of it has arrived, and never drops an on-time row.  Returns the final
-    watermark: hours after it are still open.
+                              files_per_batch: int | None = None) -> None:
+    """Add up the views of each site and hour as log rows arrive, in whatever order.
+
+    Each micro-batch writes its sums of rows on time to ``folder/sums``; rows arriving more than a
+    day after their hour ended go to ``folder/late``.  Whether a row is late follows from its own
+    times, so every row reaches exactly one of the two, and no state grows with the history.
     """
     schema = spark.read.parquet(source).schema
-    late = read_stream(spark, source, schema, files_per_batch).where(~_on_time())
-    run_to_end(late.writeStream.format("parquet").option("path", f"{folder}/late")
-               .option("checkpointLocation", f"{folder}/_checkpoints/late"))
-    on_time = (read_stream(spark, source, schema, files_per_batch).where(_on_time())
-               .withColumn("event_hour", event_time("hour"))
-               .withWatermark("event_hour", f"{ALLOWED_DELAY_HOURS + 2} hours"))
-    closed = _hourly_totals(on_time, "event_hour", "hour").drop("event_hour")
-    query = run_to_end(closed.writeStream.format("parquet").outputMode("append")
-                       .option("path", f"{folder}/closed")
-                       .option("checkpointLocation", f"{folder}/_checkpoints/closed"))
-    return final_watermark(query)
-
-
-def hourly_site_totals(spark: SparkSession, source: str, folder: str, watermark: dt.datetime) -> DataFrame:
-    """Closed hours as appended, plus the hours still open, totalled from their raw on-time rows.
-
-    Only the rows of the last day before the watermark onwards are read for the
-    open hours (the filter reaches the Parquet scan).
-    """
-    closed = spark.read.schema("site string, hour timestamp_ntz, views bigint, rows bigint").parquet(
-        f"{folder}/closed")
-    recent = (spark.read.parquet(source).where(F.col("hour") >= F.lit(watermark - dt.timedelta(days=1)))
-              .where(_on_time()))
-    still_open = _hourly_totals(recent, "hour").join(closed.select("site", "hour"), ["site", "hour"], "left_anti")
-    return closed.select("site", "hour", "views", "rows").unionByName(still_open.select("site", "hour", "views", "rows"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(_hourly_totals(batch.where(_on_time()), "hour"), f"{folder}/sums", batch_id)
+            write_batch(batch.where(~_on_time()), f"{folder}/late", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_to_end(read_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(add)
+               .option("checkpointLocation", f"{folder}/_checkpoints/sums"))
+
+
+def hourly_site_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and rows per site and hour over all micro-batches so far."""
+    sums = spark.read.schema("site string, hour timestamp_ntz, views bigint, rows bigint").parquet(f"{folder}/sums")
+    return sums.groupBy("site", "hour").agg(F.sum("views").alias("views"), F.sum("rows").alias("rows"))
 
 
 def hourly_views_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly view totals per site from the streaming job, late rows set aside."""
     folder = fresh_folder(spark, "hourly_site_stream")
-    source = table_path(data_dir, "page_views")
-    mark = stream_hourly_site_totals(spark, source, folder)
-    return hourly_site_totals(spark, source, folder, mark)
+    stream_hourly_site_totals(spark, table_path(data_dir, "page_views"), folder)
+    return hourly_site_totals(spark, folder)

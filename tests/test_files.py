@@ -148,3 +148,34 @@ def test_bank_extract_with_and_without_inference(spark, infer):
     assert rows[5000000001].job == "technician " and rows[5000000001].emp_var_rate == 1.1
     assert rows[5000000002].age is None and rows[5000000002].job is None
     assert rows[5000000002].duration is None and rows[5000000002].y == "yes"
+
+
+def test_text_of_digits_keeps_leading_zeros(spark, tmp_path):
+    from tabwise.plans.files import load_passengers
+
+    (tmp_path / "made-up.csv").write_text("PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+                                          "1,3,Surname,male,20,0,0,00123,7.5,,S\n")
+    assert load_passengers(spark, str(tmp_path)).first()["Ticket"] == "00123"
+
+
+def test_hour_comes_from_the_last_date_of_a_path(spark, tmp_path):
+    from tabwise.sources.logs import read_page_logs
+
+    folder = tmp_path / "20270101-000000"
+    folder.mkdir()
+    (folder / "pagecounts-20260601-050000").write_text("en Some_page 3 40\n")
+    assert str(read_page_logs(spark, str(folder)).first()["hour"]) == "2026-06-01 05:00:00"
+
+
+def test_modes_of_an_empty_table(spark):
+    from tabwise.operators.stats import column_modes
+
+    rows = column_modes(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", None, 0), ("b", None, 0)]
+
+
+def test_only_plain_decimals_are_numbers(spark):
+    from tabwise.functions.parsing import decimal_number
+
+    rows = spark.createDataFrame([(x,) for x in ("48.8", " -2.5 ", "NaN", "Infinity", "48.8f", "")], "t string")
+    assert [r[0] for r in rows.select(decimal_number("t")).collect()] == [48.8, -2.5, None, None, None, None]

@@ -180,12 +180,12 @@ def test_forest_quality_does_not_hinge_on_partitioning(spark, mid_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_cached_training_rows_are_merged_into_few_partitions(spark, small_dir):
+def test_cached_training_rows_keep_their_partitions(spark, small_dir):
     from tabwise.operators.models import persisted
 
     rows = age_models.age_rows(spark, small_dir).repartition(16)
     with persisted(rows) as cached:
-        assert cached.rdd.getNumPartitions() == 1
+        assert cached.rdd.getNumPartitions() == 16
         assert cached.count() == rows.count()
 
 

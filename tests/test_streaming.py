@@ -39,8 +39,8 @@ def _release(paths: list[str], source: str) -> None:
         os.utime(target, (base + i, base + i))
 
 
-def _staged(data_dir, table, order, parts=4):
-    paths = _arrivals(data_dir, table, order, parts)
+def _staged(data_dir, table, order, parts=4, backwards=False):
+    paths = _arrivals(data_dir, table, order, parts)[:: -1 if backwards else 1]
     source = tempfile.mkdtemp(prefix="tabwise-source-")
     return source, paths
 
@@ -80,28 +80,27 @@ def test_topic_totals_survive_restart(spark, request, folder):
     assert pv.read_topic_totals(spark, out).collect() == pages.page_views_by_language(spark, d).collect()
 
 
+@pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_hourly_totals_close_and_survive_restart(spark, request, folder):
+def test_hourly_totals_survive_restart(spark, request, folder, backwards):
     d = request.getfixturevalue(folder)
-    source, paths = _staged(d, "page_views", "loaded_at")
+    source, paths = _staged(d, "page_views", "loaded_at", backwards=backwards)
     out = _out()
     _release(paths[:2], source)
     pv.stream_hourly_site_totals(spark, source, out, files_per_batch=1)
     _release(paths[2:], source)
-    mark = pv.stream_hourly_site_totals(spark, source, out, files_per_batch=1)
-    result = pv.hourly_site_totals(spark, source, out, mark)
-    assert_same(result, d, sql.ON_TIME_HOURLY_SITE_TOTALS_SQL)
-    closed = spark.read.parquet(f"{out}/closed")
-    assert closed.count() == closed.select("site", "hour").distinct().count()
+    pv.stream_hourly_site_totals(spark, source, out, files_per_batch=1)
+    assert_same(pv.hourly_site_totals(spark, out), d, sql.ON_TIME_HOURLY_SITE_TOTALS_SQL)
     late = spark.read.parquet(f"{out}/late").count()
     _, n_late = duckdb_rows(d, "SELECT COUNT(*) FROM page_views WHERE loaded_at > hour + INTERVAL 25 HOUR")
     assert late == n_late[0][0]
 
 
+@pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_call_ingest_survives_restart(spark, request, folder):
+def test_call_ingest_survives_restart(spark, request, folder, backwards):
     d = request.getfixturevalue(folder)
-    source, paths = _staged(d, "call_log", "logged_at")
+    source, paths = _staged(d, "call_log", "logged_at", backwards=backwards)
     out = _out()
     known = cs.known_contacts(spark, d)
     schema = spark.read.parquet(f"{d}/call_log.parquet").schema
@@ -112,18 +111,18 @@ def test_call_ingest_survives_restart(spark, request, folder):
     assert_same(cs.read_calls(spark, out, schema), d, sql.CLEAN_CALLS_SQL)
 
 
+@pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_daily_calls_survive_restart(spark, request, folder):
+def test_daily_calls_survive_restart(spark, request, folder, backwards):
     d = request.getfixturevalue(folder)
-    source, paths = _staged(d, "call_log", "logged_at")
+    source, paths = _staged(d, "call_log", "logged_at", backwards=backwards)
     out = _out()
     _release(paths[:2], source)
     cs.stream_daily_calls(spark, source, out, files_per_batch=1)
     _release(paths[2:], source)
-    mark = cs.stream_daily_calls(spark, source, out, files_per_batch=1)
-    assert_same(cs.daily_calls(spark, source, out, mark), d, sql.ON_TIME_DAILY_CALLS_SQL)
-    closed = spark.read.parquet(f"{out}/closed")
-    assert closed.count() == closed.select("contact_id", "call_date").distinct().count()
+    cs.stream_daily_calls(spark, source, out, files_per_batch=1)
+    schema = spark.read.parquet(f"{d}/call_log.parquet").schema
+    assert_same(cs.daily_calls(spark, out, schema), d, sql.ON_TIME_DAILY_CALLS_SQL)
     late = spark.read.parquet(f"{out}/late").count()
     _, n_late = duckdb_rows(d, "SELECT COUNT(*) FROM call_log "
                                "WHERE logged_at > CAST(CAST(call_ts AS DATE) AS TIMESTAMP) + INTERVAL 3 DAY")
