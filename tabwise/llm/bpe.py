@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
 NO_MERGE = 1 << 80
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
+#: documents encoded before their rows are given out
+ROWS_AT_ONCE = 256
 
 
 class BpeCodec:
@@ -154,7 +156,8 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = _codec(tokenizer_path)
-        for batch in batches:
+        slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for batch in slices:
             counts, ids_digests, text_digests, numbers = [], [], [], []
             for text in batch.column(1).to_pylist():
                 words = (text or "").replace("\n", " ").split(" ")

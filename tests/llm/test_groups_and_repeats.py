@@ -64,7 +64,7 @@ def test_repeated_bytes_equal_a_search_of_all_strings(spark, texts):
 
 
 def test_rows_and_other_columns_stay_when_repeats_are_cut(spark):
-    passage = "".join(chr(97 + i * i % 23) for i in range(150))
+    passage = " ".join(str(i * 7919) for i in range(30))
     rows = [(1, passage, "a", 1), (2, "new " + passage, "b", 2), (2, "new " + passage, "b", 2), (None, None, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, id string, start int")
     found = without_repeats(table)
