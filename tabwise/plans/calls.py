@@ -64,7 +64,7 @@ def contact_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_rate_by_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription rate of clients grouped by how many calls they received."""
     clients = contacts(spark, data_dir, columns=["y"])
-    counted = with_call_counts(clients, calls(spark, data_dir, COUNTED))
+    counted = with_call_counts(clients, calls(spark, data_dir, COUNTED)).select("calls", "y")
     rates = counted.groupBy("calls").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"),
