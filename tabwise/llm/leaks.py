@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwise.llm.words import blocks, joined, mix, running_hash, span_hashes, word_spans
+from tabwise.llm.words import ROWS_AT_ONCE, blocks, joined, mix, running_hash, span_hashes, word_spans
 
 ITEMS_PER_BLOCK = 5_000
 SEED_WORDS = 4
@@ -180,7 +180,8 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def clean(items: _Items, place: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
+            for batch in slices:
                 texts = [x or b"" for x in batch.column(place).cast(pa.binary()).to_pylist()]
                 keep = np.ones(len(texts), bool)
                 keep[[text for text, *_ in items.found(texts)]] = False
