@@ -31,13 +31,15 @@ def _range_of(value: Column, cuts: Sequence) -> Column:
                        lambda acc, c: acc + F.when(value > c, 1).otherwise(0))
 
 
-def descending_running_totals(df: DataFrame, order: str, values: Sequence[str], ranges: int = 64) -> DataFrame:
+def descending_running_totals(df: DataFrame, order: str, values: Sequence[str],
+                              ranges: int | None = None) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over all rows whose ``order`` is at least this row's.
 
     ``df`` must hold one row per distinct ``order`` value.  Work is spread over
-    up to ``ranges`` tasks; only ``ranges`` cut points and range totals reach
-    the Spark driver.
+    up to ``ranges`` tasks, by default the session's number of shuffle partitions;
+    only ``ranges`` cut points and range totals reach the Spark driver.
     """
+    ranges = max(2, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.agg(F.percentile_approx(order, probs, 10_000)).first()[0] or []
     cuts = sorted(set(c for c in cuts if c is not None))
@@ -47,13 +49,11 @@ def descending_running_totals(df: DataFrame, order: str, values: Sequence[str],
     out = ranged
     w = Window.partitionBy("_range").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for v in values:
-        offsets, above = {}, 0
+        offsets, above = [0] * (len(cuts) + 1), 0
         for r in reversed(totals):
             offsets[r["_range"]] = above
             above += r[v] or 0
-        offset = F.lit(0)
-        for rng, off in offsets.items():
-            offset = F.when(F.col("_range") == rng, F.lit(off)).otherwise(offset)
+        offset = F.array(*[F.lit(x).cast("bigint") for x in offsets])[F.col("_range")]
         out = out.withColumn(f"cum_{v}", F.sum(v).over(w) + offset)
     return out.drop("_range")
 

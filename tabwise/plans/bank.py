@@ -96,13 +96,15 @@ def approx_age_quartiles_by_marital(spark: SparkSession, data_dir: str, accuracy
 
 def bank_unknown_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact with 'unknown' and NULL categories replaced by the column's mode."""
-    table = contacts(spark, data_dir)
-    return ModeImputer(inputCols=list(BANK_CATEGORICAL)).fit(table).transform(table)
+    categories = contacts(spark, data_dir, columns=BANK_CATEGORICAL)
+    return ModeImputer(inputCols=list(BANK_CATEGORICAL)).fit(categories).transform(contacts(spark, data_dir))
 
 
 def bank_category_index_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category value's frequency rank among the imputed contacts."""
-    return category_index_map(bank_unknown_imputed(spark, data_dir), BANK_CATEGORICAL)
+    categories = contacts(spark, data_dir, columns=BANK_CATEGORICAL)
+    filled = ModeImputer(inputCols=list(BANK_CATEGORICAL)).fit(categories).transform(categories)
+    return category_index_map(filled, BANK_CATEGORICAL)
 
 
 def bank_numeric_scaled(spark: SparkSession, data_dir: str) -> DataFrame:

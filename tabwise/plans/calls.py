@@ -54,6 +54,13 @@ def with_call_counts(clients: DataFrame, call_rows: DataFrame) -> DataFrame:
     })
 
 
+def with_number_of_calls(clients: DataFrame, call_rows: DataFrame) -> DataFrame:
+    """Clients with their number of calls alone; of the calls only ``contact_id`` is needed."""
+    counts = call_rows.groupBy("contact_id").agg(F.count(F.lit(1)).alias("calls"))
+    joined = clients.join(counts, "contact_id", "left")
+    return joined.withColumn("calls", F.coalesce(F.col("calls"), F.lit(0)).cast("bigint"))
+
+
 def contact_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct calls, answered calls and the last call time of each client."""
     clients = contacts(spark, data_dir, columns=[])
@@ -64,14 +71,25 @@ def contact_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_rate_by_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription rate of clients grouped by how many calls they received."""
     clients = contacts(spark, data_dir, columns=["y"])
-    counted = with_call_counts(clients, calls(spark, data_dir, COUNTED)).select("calls", "y")
-    rates = counted.groupBy("calls").agg(
+    rates = with_number_of_calls(clients, calls(spark, data_dir, ["contact_id"])).groupBy("calls").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count(F.when(F.col("y") == "yes", 1)).alias("subscribed"),
     ).withColumn("rate", F.col("subscribed") / F.col("contacts"))
     return rates.orderBy("calls")
 
 
+def call_outcomes_by_agent_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of calls answered per agent and hour of day, over all days together, for staffing.
+
+    A call without a recorded outcome counts as not answered.
+    """
+    rows = calls(spark, data_dir, ["agent", "call_ts", "outcome"])
+    return rows.groupBy("agent", F.hour("call_ts").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(F.col("outcome") == "answered", 1)).alias("answered"),
+    ).withColumn("answered_share", F.col("answered") / F.col("calls"))
+
+
 def approx_calls_per_agent(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact distinct calls and estimated distinct clients per agent."""
     return calls(spark, data_dir, ["agent", "contact_id"]).groupBy("agent").agg(

@@ -17,3 +17,10 @@ SELECT calls, contacts, subscribed, subscribed / contacts AS rate
 FROM (SELECT calls, COUNT(*) AS contacts, COUNT(*) FILTER (WHERE y = 'yes') AS subscribed FROM j GROUP BY calls)
 ORDER BY calls
 """
+
+ANSWERED_BY_AGENT_AND_HOUR_SQL = """
+SELECT agent, CAST(hour(call_ts) AS INTEGER) AS hour_of_day, COUNT(*) AS calls,
+       COUNT(*) FILTER (WHERE outcome = 'answered') AS answered,
+       COUNT(*) FILTER (WHERE outcome = 'answered') / COUNT(*) AS answered_share
+FROM (SELECT DISTINCT * FROM call_log) GROUP BY agent, hour(call_ts)
+"""

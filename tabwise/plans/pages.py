@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwise.operators.collect import cogroup, group_values
+from tabwise.functions.parsing import plain_title
+from tabwise.operators.collect import cogroup, sorted_values_from_counts, value_counts
 from tabwise.sources.tables import read_table
 
 #: The two columns that identify a page in both tables.
@@ -74,6 +75,41 @@ def topic_views_by_language_day(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.groupBy("language", "pagename", "day").agg(F.sum("views").alias("views"))
 
 
+def page_views_by_language_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic views per language with titles decoded and anchors dropped before matching.
+
+    ``exact_views`` is the part that the titles as stored match too, ``missed_views`` the rest.
+    """
+    names = (topic_pages(spark, data_dir)
+             .groupBy("site", plain_title("url").alias("title"), "language", "pagename")
+             .agg(F.collect_set("url").alias("urls")))
+    logs = read_table(spark, data_dir, "page_views").select(*PAGE_KEY, "views", plain_title("url").alias("title"))
+    exact = F.when(F.array_contains("urls", F.col("url")), F.col("views"))
+    totals = logs.join(names, ["site", "title"]).groupBy("language", "pagename").agg(
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"),
+        F.coalesce(F.sum(exact), F.lit(0)).cast("bigint").alias("exact_views"),
+    )
+    missed = totals.withColumn("missed_views", F.col("total_views") - F.col("exact_views"))
+    return missed.orderBy(F.desc("total_views"), "language", "pagename")
+
+
+def rising_pages_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` pages of each day whose views rose most since the day before; ties by site, then url.
+
+    A day is listed when the log has rows of the day before, a page when its views rose.
+    """
+    logs = read_table(spark, data_dir, "page_views").select(*PAGE_KEY, "views", F.to_date("hour").alias("day"))
+    daily = logs.groupBy(*PAGE_KEY, "day").agg(F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"))
+    earlier = Window.partitionBy(*PAGE_KEY).orderBy("day")
+    follows = F.lag("day").over(earlier) == F.date_sub("day", 1)
+    rises = daily.withColumn("views_before", F.when(follows, F.lag("views").over(earlier)).otherwise(F.lit(0)))
+    comparable = logs.select(F.date_add("day", 1).alias("day")).distinct()
+    rising = rises.withColumn("rise", F.col("views") - F.col("views_before")).where("rise > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "site", "url"))
+    return (rising.join(comparable, "day", "left_semi").withColumn("position", rank).where(F.col("position") <= k)
+            .select("day", "position", *PAGE_KEY, "views", "views_before", "rise"))
+
+
 def page_views_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (site, url): every logged view count beside every listed page name."""
     logs = read_table(spark, data_dir, "page_views").select(*PAGE_KEY, "views")
@@ -83,10 +119,12 @@ def page_views_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: the number of distinct hours logged and all its view counts, ascending."""
-    logs = read_table(spark, data_dir, "page_views").select(*PAGE_KEY, "views", "hour")
-    hours = logs.groupBy(*PAGE_KEY).agg(F.count_distinct("hour").alias("hours"))
-    views = group_values(logs, PAGE_KEY, "views", "views")
-    return hours.join(views, PAGE_KEY, "inner").select(*PAGE_KEY, "hours", "views")
+    logs = read_table(spark, data_dir, "page_views").select(*PAGE_KEY, "hour", "views")
+    counted = value_counts(logs, [*PAGE_KEY, "hour"], "views")
+    return counted.groupBy(*PAGE_KEY).agg(
+        F.size(F.collect_set("hour")).cast("bigint").alias("hours"),
+        sorted_values_from_counts("views").alias("views"),
+    )
 
 
 def page_views_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,17 @@ FROM page_views
 WHERE loaded_at > hour + INTERVAL 25 HOUR
 GROUP BY site
 """
+
+TEN_FASTEST_RISING_PAGES_SQL = """
+WITH daily AS (
+  SELECT site, url, CAST(hour AS DATE) AS day, CAST(COALESCE(SUM(views), 0) AS BIGINT) AS views
+  FROM page_views GROUP BY site, url, CAST(hour AS DATE)
+), rises AS (
+  SELECT d.day, d.site, d.url, d.views, COALESCE(b.views, 0) AS views_before, d.views - COALESCE(b.views, 0) AS rise
+  FROM daily d LEFT JOIN daily b ON b.site = d.site AND b.url = d.url AND b.day = d.day - 1
+  WHERE d.day - 1 IN (SELECT day FROM daily)
+)
+SELECT day, ROW_NUMBER() OVER (PARTITION BY day ORDER BY rise DESC, site, url) AS position,
+       site, url, views, views_before, rise
+FROM rises WHERE rise > 0 QUALIFY position <= 10
+"""

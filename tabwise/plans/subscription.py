@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from tabwise.functions.dates import DEFAULT_AS_OF
 from tabwise.operators.evaluate import exact_auc, outcome_table, roc_curve
 from tabwise.operators.features import OrderedIndexes
-from tabwise.operators.models import cross_validate, fit_pipeline, grid, grid_scores
+from tabwise.operators.models import Tuned, cross_validate, fit_pipeline, grid, grid_scores
 from tabwise.operators.split import fold_of, split_side
 from tabwise.plans.bank import contacts
 from tabwise.plans.birthdates import with_age
-from tabwise.plans.calls import COUNTED, calls, with_call_counts
+from tabwise.plans.calls import calls, with_number_of_calls
+from tabwise.runtime import fresh_folder
 
 #: Client categories used as indexed features.
 INDEXED = ("job", "marital", "education", "default", "housing", "loan")
@@ -108,20 +110,54 @@ def subscription_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_logistic_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold area under ROC of each (reg_param, max_iter) setting on training clients."""
     rows = subscription_rows(spark, data_dir)
-    train = rows.where(F.col("side") == "train")
     model = logistic_model()
+    tuned = _tuned_logistic(model, rows.where(F.col("side") == "train"))
+    return grid_scores(spark, tuned, [("reg_param", model.regParam, "double"),
+                                      ("max_iter", model.maxIter, "int")], "cv_auc")
+
+
+def _tuned_logistic(model: LogisticRegression, train: DataFrame) -> Tuned:
     # Grid order settles ties: larger reg_param first, then fewer iterations.
     param_maps = grid([(model.regParam, [1.0, 0.1, 0.01]), (model.maxIter, [10, 50, 100])])
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    tuned = cross_validate(feature_stages(), model, param_maps, evaluator, train)
-    return grid_scores(spark, tuned, [("reg_param", model.regParam, "double"),
-                                      ("max_iter", model.maxIter, "int")], "cv_auc")
+    return cross_validate(feature_stages(), model, param_maps, evaluator, train)
+
+
+def write_model_scores(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write what each subscription model says of every test client to ``folder/model=<name>``.
+
+    The models are the logistic one, its best setting from tuning, and the forest; all learn from
+    training clients only.
+    """
+    rows = subscription_rows(spark, data_dir)
+    train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+    models = {
+        "logistic": fit_pipeline(feature_stages() + [logistic_model()], train),
+        "logistic_tuned": _tuned_logistic(logistic_model(), train).best_model,
+        "forest": fit_pipeline(feature_stages() + [OrderedIndexes(inputCol="features"), forest_model()], train),
+    }
+    for name, model in models.items():
+        _predictions(model, test).write.parquet(f"{folder}/model={name}")
+
+
+def subscription_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under ROC and the four outcome counts of each subscription model on the same test clients."""
+    folder = fresh_folder(spark, "subscription_models")
+    write_model_scores(spark, data_dir, folder)
+    scored = spark.read.parquet(folder)
+    yes, said_yes = F.col("label") == "yes", F.col("prediction") == "yes"
+    outcomes = {"true_positives": yes & said_yes, "false_positives": ~yes & said_yes,
+                "true_negatives": ~yes & ~said_yes, "false_negatives": yes & ~said_yes}
+    counts = scored.groupBy("model").agg(*[F.count(F.when(rows, 1)).alias(name) for name, rows in outcomes.items()])
+    areas = [exact_auc(scored.where(F.col("model") == name), "probability", yes).select(F.lit(name).alias("model"), "auc")
+             for name in ("logistic", "logistic_tuned", "forest")]
+    return reduce(DataFrame.unionByName, areas).join(counts, "model", "left").fillna(0, list(outcomes))
 
 
 def subscription_with_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model with each client's number of distinct calls added as a feature."""
-    rows = with_call_counts(subscription_rows(spark, data_dir), calls(spark, data_dir, COUNTED))
+    rows = with_number_of_calls(subscription_rows(spark, data_dir), calls(spark, data_dir, ["contact_id"]))
     rows = rows.withColumn("calls_feature", F.col("calls").cast("double"))
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
     stages = feature_stages(("age", "duration", "calls_feature")) + [logistic_model()]

@@ -9,14 +9,15 @@ outcomes on PassengerId and counted per (survived, prediction) pair.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.operators.clean import ModeImputer
 from tabwise.operators.models import fit_pipeline
-from tabwise.plans.passengers import outcome_counts
+from tabwise.plans.passengers import name_words, outcome_counts
 from tabwise.sources.tables import read_table
 
 
@@ -76,6 +77,24 @@ def survival_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(spark, data_dir, tree_model())
 
 
+def survival_from_name_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival of each test passenger predicted from the words of the name alone.
+
+    A name becomes one vector of word counts over the training vocabulary; unknown words are
+    ignored, and a name without known words gets the chance that the model gives to no words.
+    """
+    words = F.coalesce(name_words(F.col("Name")), F.array().cast("array<string>")).alias("words")
+    train = read_table(spark, data_dir, "passengers_train").select(words, F.col("Survived").cast("double").alias("label"))
+    stages = [CountVectorizer(inputCol="words", outputCol="features"),
+              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1)]
+    test = read_table(spark, data_dir, "passengers_test").select("PassengerId", words)
+    outcomes = read_table(spark, data_dir, "passenger_outcomes").select(
+        "PassengerId", F.col("Survived").cast("int").alias("survived"))
+    return fit_pipeline(stages, train).transform(test).join(outcomes, "PassengerId", "left").select(
+        "PassengerId", "survived", F.col("prediction").cast("int").alias("prediction"),
+        vector_to_array("probability")[1].alias("probability"))
+
+
 def forest_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted survival forest, one row per tree: weight, depth, node count and its splits as text."""
     forest = fit_survival(spark, data_dir, forest_model()).stages[-1]

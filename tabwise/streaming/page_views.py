@@ -29,26 +29,26 @@ TOTALS_SCHEMA = StructType([StructField("language", StringType()), StructField("
 
 
 def ingest_page_views(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> None:
-    """Append good rows (views and size present) to ``folder/good`` partitioned by hour, others to
-    ``folder/quarantine``.  Progress lives in ``folder/_checkpoints``; rerunning resumes."""
+    """Append the log's rows to ``folder/log``, partitioned by ``part`` and hour.
+
+    ``part`` is 'good' for rows with views and size and 'quarantine' for others, so one pass writes
+    both.  Progress lives in ``folder/_checkpoints``; rerunning resumes.
+    """
     schema = spark.read.parquet(source).schema
     good = F.col("views").isNotNull() & F.col("size").isNotNull()
-    for name, rows in (("good", good), ("quarantine", ~good)):
-        stream = read_stream(spark, source, schema, files_per_batch).where(rows)
-        if name == "good":
-            # Cluster each batch by hour so a task writes few hour folders; the page's hash spreads a large hour.
-            stream = stream.repartition("hour", F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOUR)))
-        writer = (stream.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{folder}/_checkpoints/{name}")
-                  .option("path", f"{folder}/{name}"))
-        if name == "good":
-            writer = writer.partitionBy("hour")
-        run_to_end(writer)
-
-
-def read_ingested(spark: SparkSession, folder: str, schema, part: str = "good") -> DataFrame:
-    """The committed rows of one ingest output, columns in log order."""
-    return spark.read.schema(schema).parquet(f"{folder}/{part}").select(*LOG_COLUMNS)
+    rows = read_stream(spark, source, schema, files_per_batch).withColumn(
+        "part", F.when(good, "good").otherwise("quarantine"))
+    # Cluster each batch by hour so a task writes few hour folders; the page's hash spreads a large hour.
+    spread = rows.repartition("hour", F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOUR)))
+    run_to_end(spread.writeStream.format("parquet").outputMode("append").partitionBy("part", "hour")
+               .option("checkpointLocation", f"{folder}/_checkpoints/log")
+               .option("path", f"{folder}/log"))
+
+
+def read_ingested(spark: SparkSession, folder: str, schema: StructType, part: str = "good") -> DataFrame:
+    """The committed rows of one part of the ingested log, columns in log order."""
+    stored = StructType([*schema.fields, StructField("part", StringType())])
+    return spark.read.schema(stored).parquet(f"{folder}/log").where(F.col("part") == part).select(*LOG_COLUMNS)
 
 
 def page_views_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.oracle import assert_same, duckdb_rows
 CASES = [
     (calls.contact_call_counts, csql.CALLS_PER_CLIENT_SQL, False),
     (calls.subscription_rate_by_calls, csql.SUBSCRIPTION_RATE_BY_CALLS_SQL, True),
+    (calls.call_outcomes_by_agent_hour, csql.ANSWERED_BY_AGENT_AND_HOUR_SQL, False),
     (birthdates.contact_ages, bsql.CONTACT_AGES_SQL, False),
     (birthdates.birth_date_check, bsql.MALFORMED_BIRTH_DATES_SQL, False),
 ]

@@ -202,3 +202,21 @@ def test_client_segments_have_positive_silhouette(spark, small_dir):
     scored = model.transform(table)
     silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(scored)
     assert silhouette > 0.1
+
+
+def test_subscription_models_share_test_clients(spark, mid_dir):
+    rows = {r.model: r for r in subscription.subscription_model_comparison(spark, mid_dir).collect()}
+    n_test = subscription.subscription_rows(spark, mid_dir).where("side = 'test'").count()
+    assert set(rows) == {"logistic", "logistic_tuned", "forest"}
+    assert len({r.true_positives + r.false_negatives for r in rows.values()}) == 1
+    for r in rows.values():
+        assert r.true_positives + r.false_positives + r.true_negatives + r.false_negatives == n_test
+        assert r.auc > 0.75
+
+
+def test_survival_follows_from_name_words(spark, mid_dir):
+    rows = survival.survival_from_name_words(spark, mid_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{mid_dir}/passengers_test.parquet").count()
+    assert all(0 <= r.probability <= 1 for r in rows)
+    known = [r for r in rows if r.survived is not None]
+    assert sum(r.prediction == r.survived for r in known) >= 0.75 * len(known)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from urllib.parse import unquote_to_bytes
+
 import pytest
 
+from tabwise.functions.parsing import plain_title
 from tabwise.plans import pages
 from tabwise.plans import pages_sql as sql
 from tests.oracle import assert_same, duckdb_rows
@@ -17,6 +21,7 @@ CASES = [
     (pages.page_hourly_views, sql.HOURS_AND_VIEWS_PER_PAGE_SQL, False),
     (pages.page_views_totals, sql.LOG_TOTALS_SQL, False),
     (pages.top_pages, sql.TEN_MOST_VIEWED_PAGES_SQL, True),
+    (pages.rising_pages_by_day, sql.TEN_FASTEST_RISING_PAGES_SQL, False),
     (pages.late_page_views_by_site, sql.LATE_ROWS_BY_SITE_SQL, False),
 ]
 
@@ -34,6 +39,38 @@ def test_sql_form_equals_dataframe_form(spark, mid_dir):
     assert a == b and len(a) > 0
 
 
+def _decoded(title: str) -> str:
+    title = title.split("#")[0]
+    try:
+        return unquote_to_bytes(title).decode()
+    except UnicodeDecodeError:
+        return title
+
+
+def test_titles_are_decoded(spark):
+    # made-up titles, some with broken escapes
+    titles = ["Caf%C3%A9", "Caf%c3%a9#Menu", "a+b%2Bc", "100%", "%zz%41", "%FF", "%2523", "#top", "", "x%0Ay\n%", "naïve%20é", "%E2%82"]
+    got = spark.createDataFrame([(t,) for t in [*titles, None]], "t string").select("t", plain_title("t").alias("d")).collect()
+    assert {r.t: r.d for r in got} == {t: _decoded(t) for t in titles} | {None: None}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_decoded_titles_match_more_views(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    _, names = duckdb_rows(data_dir, "SELECT DISTINCT site, url, language, pagename FROM page_names")
+    _, logs = duckdb_rows(data_dir, "SELECT site, url, views FROM page_views")
+    exact, total = Counter(), Counter()
+    titles = {(site, _decoded(url), language, page) for site, url, language, page in names if url is not None}
+    for site, url, views in logs:
+        for other, title, language, page in titles if url is not None else ():
+            if site == other and _decoded(url) == title:
+                total[language, page] += views or 0
+                exact[language, page] += (views or 0) * ((site, url, language, page) in names)
+    got = pages.page_views_by_language_decoded(spark, data_dir).collect()
+    assert {(r.language, r.pagename): (r.total_views, r.exact_views, r.missed_views) for r in got} == {
+        k: (n, exact[k], n - exact[k]) for k, n in total.items()}
+
+
 def _levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):

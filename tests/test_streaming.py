@@ -61,6 +61,7 @@ def test_ingest_survives_restart(spark, request, folder):
     pv.ingest_page_views(spark, source, out, files_per_batch=1)
     good = pv.read_ingested(spark, out, schema)
     bad = pv.read_ingested(spark, out, schema, "quarantine")
+    assert all(x.startswith("hour=") for x in os.listdir(f"{out}/log/part=good"))
     assert_same(good, d, sql.GOOD_LOG_ROWS_SQL)
     both = Counter(tuple(r) for r in good.collect()) + Counter(tuple(r) for r in bad.collect())
     _, src = duckdb_rows(d, "SELECT site, url, views, size, hour, loaded_at FROM page_views")
