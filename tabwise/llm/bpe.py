@@ -3,7 +3,7 @@
 Words are cut and normalised by the vocabulary's own rules.  The merges of a word are found in
 a segment tree over the ranks of its adjacent symbol pairs: the root holds the lowest rank and,
 among equals, the leftmost place, so each merge costs a few updates on the way to the root
-however long the word is.
+however long the word is.  Words of similar length have their trees in one array and merge in step.
 """
 
 from __future__ import annotations
@@ -11,18 +11,21 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-PLACE_BITS = 40
+PLACE_BITS = 32
 PLACE_MASK = (1 << PLACE_BITS) - 1
-NO_MERGE = 1 << 80
+NO_MERGE = np.iinfo(np.int64).max
+#: leaves of the trees that merge in step
+LEAVES_AT_ONCE = 1 << 19
 CACHED_WORDS = 350_000
 #: documents encoded before their rows are given out
 ROWS_AT_ONCE = 256
@@ -38,7 +41,15 @@ class BpeCodec:
         self.ids = model["vocab"]
         self.suffix = model.get("end_of_word_suffix") or ""
         merges = [tuple(x.split(" ")) if isinstance(x, str) else tuple(x) for x in model["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        pairs = np.array([self.ids[a] << 32 | self.ids[b] for a, b in merges] + [NO_MERGE], np.int64)
+        self.merged = np.array([self.ids[a + b] for a, b in merges], np.int64)
+        self.ranks = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[self.ranks]
+        # the id of each character inside a word and at its end; the last column stands for all others
+        letters = [x for x in self.ids if len(x) == 1]
+        self.symbols = np.full((2, max(map(ord, letters), default=0) + 2), -1)
+        for letter in letters:
+            self.symbols[:, ord(letter)] = self.ids[letter], self.ids.get(letter + self.suffix, -1)
         self.special = {x["content"]: x["id"] for x in rules["added_tokens"]}
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -46,62 +57,69 @@ class BpeCodec:
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.cut = library.pre_tokenizer.pre_tokenize_str
         self.joint = library.decoder.decode if library.decoder else " ".join
-        self.pieces: dict[str, list[int]] = {}
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """Apply the lowest-ranked merge, leftmost first, until none is left."""
-        n = len(symbols)
-        if n < 2:
-            return symbols
-        ranks, width = self.ranks, 1 << (n - 2).bit_length()
-        # a leaf holds rank and place in one number, so the smallest is the merge to apply
-        tree = [NO_MERGE] * (2 * width)
-        for i, pair in enumerate(pairwise(symbols)):
-            if pair in ranks:
-                tree[width + i] = ranks[pair] << PLACE_BITS | i
-        for node in range(width - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-        def update(i: int, entry: int) -> None:
-            node = width + i
-            tree[node] = entry
-            while node > 1:
-                other = tree[node ^ 1]
+        # tuples of numbers, which the garbage collector leaves alone
+        self.pieces: dict[str, tuple[int, ...]] = {}
+
+    def _entries(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank and place of symbol pairs in one number, so that the least is the merge to apply."""
+        pairs = left << 32 | right
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.ranks[found] << PLACE_BITS | places, NO_MERGE)
+
+    def merge(self, symbols: np.ndarray) -> np.ndarray:
+        """Apply to each row the lowest-ranked merge, leftmost first, until none is left.
+
+        ``symbols`` holds one word per row, with -1 in the first column and from the end of the word on;
+        its number of columns is a power of two.  A symbol that was merged into the one before becomes -1.
+        """
+        rows, width = symbols.shape
+        places = np.arange(width)
+        tree = np.full((rows, 2 * width), NO_MERGE)
+        tree[:, width:-1] = self._entries(symbols[:, :-1], symbols[:, 1:], places[:-1])
+        level = width
+        while level > 1:
+            np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2], out=tree[:, level // 2 : level])
+            level //= 2
+        after, before = np.tile(places + 1, (rows, 1)), np.tile(places - 1, (rows, 1))
+        row = np.arange(rows)
+        while len(row := row[tree[row, 1] != NO_MERGE]):
+            best = tree[row, 1]
+            at = best & PLACE_MASK
+            gone, left = after[row, at], before[row, at]
+            beyond = after[row, gone]
+            symbol = symbols[row, at] = self.merged[best >> PLACE_BITS]
+            symbols[row, gone] = -1
+            after[row, at], before[row, beyond] = beyond, at
+            node = width + np.stack([gone, at, left])
+            tree[row, node] = [
+                np.full(len(row), NO_MERGE),
+                self._entries(symbol, symbols[row, beyond], at),
+                self._entries(symbols[row, left], symbol, left),
+            ]
+            while node[0, 0] > 1:
+                tree[row, node >> 1] = np.minimum(tree[row, node], tree[row, node ^ 1])
                 node >>= 1
-                if other < entry:
-                    entry = other
-                if tree[node] == entry:
-                    return
-                tree[node] = entry
-
-        while (best := tree[1]) != NO_MERGE:
-            i = best & PLACE_MASK
-            gone = after[i]
-            symbols[i] += symbols[gone]
-            symbols[gone] = ""
-            beyond = after[i] = after[gone]
-            if gone < n - 1:
-                update(gone, NO_MERGE)
-            if beyond < n:
-                before[beyond] = i
-                rank = ranks.get((symbols[i], symbols[beyond]))
-                update(i, NO_MERGE if rank is None else rank << PLACE_BITS | i)
-            else:
-                update(i, NO_MERGE)
-            if (left := before[i]) >= 0:
-                rank = ranks.get((symbols[left], symbols[i]))
-                update(left, NO_MERGE if rank is None else rank << PLACE_BITS | left)
-        return [x for x in symbols if x]
-
-    def _piece(self, piece: str) -> list[int]:
-        found = self.pieces.get(piece)
-        if found is None:
-            symbols = list(piece)
-            symbols[-1] += self.suffix
-            found = self.pieces[piece] = [self.ids[x] for x in self.merge(symbols) if x in self.ids]
-        return found
+        return symbols
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Keep the ids of pieces not met before."""
+        by_width: dict[int, list[str]] = defaultdict(list)
+        for piece in set(pieces).difference(self.pieces):
+            # with a free column on either side of the word
+            by_width[1 << (len(piece) + 1).bit_length()].append(piece)
+        for width, alike in by_width.items():
+            for some in batched(alike, max(1, LEAVES_AT_ONCE // width)):
+                codes = np.frombuffer("".join(some).encode("utf-32-le"), "<u4")
+                codes = np.minimum(codes, self.symbols.shape[1] - 1)
+                sizes = np.fromiter(map(len, some), np.int64, len(some))
+                places = np.arange(1, width + 1)
+                symbols = np.full((len(some), width), -1)
+                symbols[:, 1:][places[:-1] <= sizes[:, None]] = self.symbols[0, codes]
+                symbols[np.arange(len(some)), sizes] = self.symbols[1, codes[np.cumsum(sizes) - 1]]
+                symbols = self.merge(symbols)
+                there = symbols >= 0
+                ids, ends = symbols[there].tolist(), np.cumsum(there.sum(1)).tolist()
+                self.pieces.update(zip(some, [tuple(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)], strict=True))
 
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``; strings of special tokens become their ids."""
@@ -110,28 +128,32 @@ class BpeCodec:
             if part in self.special:
                 out.append(self.special[part])
             elif part:
-                for piece, _ in self.cut(self.normalize(part)):
-                    out += self._piece(piece)
+                pieces = [piece for piece, _ in self.cut(self.normalize(part))]
+                self._learn(pieces)
+                for piece in pieces:
+                    out += self.pieces[piece]
         return out
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> list[Sequence[int]]:
         """Ids of each word, as :meth:`encode` gives them, with the cutting done for all at once."""
         plain = [x for x in words if len(x.split()) == 1 and not any(y in x for y in self.special)]
         text = self.normalize(" ".join(plain))
         parts = text.split(" ")
         if len(parts) != len(plain) or not plain:
             return [self.encode(x) for x in words]
-        found: list[list[int]] = [[] for _ in plain]
+        found: list[tuple[int, ...]] = [()] * len(plain)
         k, end = 0, len(parts[0])
-        for piece, (start, _) in self.cut(text):
+        cut = self.cut(text)
+        self._learn([piece for piece, _ in cut])
+        for piece, (start, _) in cut:
             while start >= end:
                 k += 1
                 end += len(parts[k]) + 1
-            found[k] += self._piece(piece)
+            found[k] += self.pieces[piece]
         by_word = dict(zip(plain, found, strict=True))
         return [by_word[x] if x in by_word else self.encode(x) for x in words]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """Text of ``ids``, special tokens included."""
         return self.joint([self.tokens[i] for i in ids if i in self.tokens])
 
@@ -154,21 +176,23 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool
     words it has met, up to a fixed number.  This needs a vocabulary that drops white space.
     """
 
+    def split(text: str | None) -> list[str]:
+        return (text or "").replace("\n", " ").split(" ")
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = _codec(tokenizer_path)
         slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
         for batch in slices:
             counts, ids_digests, text_digests, numbers = [], [], [], []
-            for text in batch.column(1).to_pylist():
-                words = (text or "").replace("\n", " ").split(" ")
-                if missing := list(set(words).difference(known)):
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        codec.pieces.clear()
-                        missing = list(set(words))
-                    for word, ids in zip(missing, codec.encode_words(missing), strict=True):
-                        known[word] = (len(ids), " ".join(map(str, ids)), codec.decode(ids))
-                found = [x for x in map(known.__getitem__, words) if x[0]]
+            texts = batch.column(1).to_pylist()
+            if len(known) > CACHED_WORDS:
+                known.clear()
+                codec.pieces.clear()
+            missing = list(set().union(*map(split, texts)).difference(known))
+            for word, ids in zip(missing, codec.encode_words(missing), strict=True):
+                known[word] = (len(ids), " ".join(map(str, ids)), codec.decode(ids))
+            for text in texts:
+                found = [x for x in map(known.__getitem__, split(text)) if x[0]]
                 counts.append(sum([x[0] for x in found]))
                 ids_digests.append(hashlib.sha256(" ".join([x[1] for x in found]).encode()).hexdigest())
                 text_digests.append(hashlib.sha256(" ".join([x[2] for x in found]).encode()).hexdigest())
