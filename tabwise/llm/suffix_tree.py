@@ -1,17 +1,20 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree predicts each word from the longest kept context that ends just before it.  A context of
-up to ``DEPTH`` words is kept when the words after it differ enough from those after the next
+The tree predicts each token from the longest kept context that ends just before it.  A context of
+up to ``DEPTH`` words is kept when the tokens after it differ enough from those after the next
 shorter context.  Its probabilities are smoothed with those of the shorter one; at the root stand
-single words, with the share of rare words set aside for all unknown ones together.
+single tokens, with the share of rare words set aside for all unknown ones together.
 
-Every count covers the whole training side.  Common words and contexts are bounded in number by
-their least share of all tokens, so they go to every task; the counts of all other words stay
-distributed and meet the words of the texts in a shuffle.
+Every sequence of tokens counts from ``LEAST_COUNT`` occurrences on, however large the training
+side is, so the tree grows with it and stays in distributed tables.  Each sequence has one value:
+what its last token gains over the prediction of the next shorter context, and what it leaves to
+that context as a context itself.  The values of all sequences in a text add up to its score, so
+the texts meet the tables in one shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,56 +24,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
-from tabwise.llm.words import blocks, joined, running_hash, span_hashes, word_spans
+from tabwise.llm.words import blocks, mix, words_of
 from tabwise.runtime import fresh_folder
 
 DEPTH = 3
-#: least shares of all tokens for a common word, a context, and a word after a context
-COMMON_SHARE, CONTEXT_SHARE, FOLLOWER_SHARE = 1e-5, 1e-4, 2e-6
-#: a word after a context is counted from so many occurrences on
-LEAST_FOLLOWERS = 5
-#: likelihood (in nats) that a context must add for each word it predicts anew
+#: a context, and a token after a context, counts from so many occurrences on
+LEAST_COUNT = 5
+#: likelihood (in nats) that a context must add for each token it predicts anew
 LEAST_DIVERGENCE = 3.0
 #: weight of the shorter context among the counts of a context
 SMOOTHING = 5.0
-#: taken from the count of each known word for the unknown ones
+#: taken from the count of each known token for the unknown ones
 DISCOUNT = 0.5
+#: sequences with this share of all tokens are looked up in each task instead of in the shuffle
+COMMON_SHARE = 2e-6
 
-COUNT_BLOCK = 4 << 20
+COUNT_BLOCK = 3 << 20
+#: sequences that a task looks up together
+LOOKUPS_AT_ONCE = 1 << 19
 _FACTOR = 0xA0761D6478BD642F
+#: hash of the token that ends each text
+_END = 0
+_FILTER_BITS, _BITMAP_BITS = 27, 15
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Common words by hash, and what the root needs to know of the others."""
+class Filter:
+    """Tells most absent sequences from those of a table, to send fewer; it never misses a present one."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    kinds: int
-    ends: int
+    bits: np.ndarray
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each common word, -1 for others."""
-        return _find(self.hashes, hashes)
+    @classmethod
+    def of(cls, table: DataFrame) -> Filter:
+        slot = F.shiftrightunsigned("sequence", 64 - _FILTER_BITS)
+        part, place = F.shiftright(slot, _BITMAP_BITS), slot.bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
+        # one bitmap of 16 MB in all, whatever the size of the table
+        found = table.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits")).toArrow()
+        bits = np.zeros((1 << (_FILTER_BITS - _BITMAP_BITS), 1 << (_BITMAP_BITS - 3)), np.uint8)
+        for k, x in zip(found["part"].to_pylist(), found["bits"], strict=True):
+            bits[k] = np.frombuffer(x.as_buffer(), np.uint8)
+        return cls(bits.ravel())
 
-    def root(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words by their counts; all words with count 0 share one probability."""
-        unknown = DISCOUNT * max(self.kinds, 1)
-        return np.log10(np.where(counts > 0, counts - DISCOUNT, unknown) / max(self.tokens, 1))
-
-
-@dataclass(frozen=True)
-class Level:
-    """Kept contexts of one length: their hashes, what they leave to shorter contexts, and followers.
-
-    ``pairs`` joins the number of a context and of a common word; ``log10`` is its probability.
-    """
-
-    contexts: np.ndarray
-    rest: np.ndarray
-    pairs: np.ndarray
-    log10: np.ndarray
+    def may_hold(self, sequences: np.ndarray) -> np.ndarray:
+        slot = sequences >> np.uint64(64 - _FILTER_BITS)
+        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -80,132 +77,129 @@ def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[place] == values, place, -1)
 
 
-def _before(hashes: np.ndarray, of: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words with ``depth`` words of the same text before them, and the hash of those."""
-    at = np.arange(depth, len(hashes))
-    at = at[of[at] == of[at - depth]]
-    rolled = np.zeros(len(at), np.uint64)
-    for k in range(depth, 0, -1):
-        rolled = rolled * np.uint64(_FACTOR) + hashes[at - k]
-    return at, rolled
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and the end of each text, and the number of the text of each."""
+    hashes, first = words_of(texts)
+    number = np.arange(len(texts))
+    return np.insert(hashes, first[1:], _END), np.repeat(number, np.diff(first) + 1)
+
 
+def _longer(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Hashes of sequences by those of the same without their last and without their first token."""
+    return mix(context * np.uint64(_FACTOR) + shorter)
 
-def _hashed(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    data, at = joined(texts)
-    data = data.lower()
-    starts, ends = word_spans(data)
-    return data, starts, ends, span_hashes(running_hash(data), starts, ends), np.searchsorted(at, starts, "right") - 1
 
+def _within(of: np.ndarray, size: int) -> np.ndarray:
+    """Which of all sequences of ``size`` tokens lie within one text."""
+    return of[size - 1 :] == of[: max(0, len(of) - size + 1)]
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``hash``, ``word`` and ``n`` of every word; the empty word counts the ends of texts."""
+
+def _token_counts(texts: DataFrame) -> DataFrame:
+    """``sequence`` (a single token) and ``n`` of every token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in blocks(batches, COUNT_BLOCK):
-            data, starts, ends, hashes, _ = _hashed(block)
-            hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            words = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.append(hashes, np.uint64(0)).view(np.int64)),
-                    pa.array([*words, b""], pa.binary()),
-                    pa.array(np.append(n, len(block))),
-                ],
-                ["hash", "word", "n"],
-            )
-
-    counted = texts.mapInArrow(count, "hash long, word binary, n long")
-    return counted.groupBy("hash", "word").agg(F.sum("n").alias("n"))
-
-
-def _followers(texts: DataFrame, contexts: np.ndarray, depth: int, common: Vocabulary) -> pa.Table:
-    """How often each common word follows each of ``contexts`` (sorted hashes of ``depth`` words)."""
+            hashes, n = np.unique(_tokens(block)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["sequence", "n"])
+
+    return texts.mapInArrow(count, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
+
+
+def _sequence_counts(texts: DataFrame, size: int, parts: Filter) -> DataFrame:
+    """``n`` of every sequence of ``size`` tokens from ``LEAST_COUNT`` on.
+
+    ``context`` is the sequence without its last token and ``shorter`` without its first; both occur
+    at least as often, so only sequences whose two ``parts`` do are sent.
+    """
     count = bucket_count(texts.sparkSession)
-    least = max(LEAST_FOLLOWERS, FOLLOWER_SHARE * common.tokens)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in blocks(batches, COUNT_BLOCK):
-            _, _, _, hashes, of = _hashed(block)
-            at, before = _before(hashes, of, depth)
-            context = _find(contexts, before)
-            at, context = at[context >= 0], context[context >= 0]
-            word = common.places(hashes[at])
-            keys, n = np.unique((context << 32 | word)[word >= 0], return_counts=True)
-            yield pack(buckets_of(keys, count), pairs=keys, times=n.astype(np.int32))
+            keys, of = _tokens(block)
+            for _ in range(size - 2):
+                keys = _longer(keys[:-1], keys[1:])
+            often = parts.may_hold(keys)
+            chosen = _within(of, size) & often[:-1] & often[1:]
+            context, shorter = keys[:-1][chosen], keys[1:][chosen]
+            _, first, n = np.unique(_longer(context, shorter), return_index=True, return_counts=True)
+            order = np.argsort(context[first])  # equal contexts in a row compress well
+            first = first[order]
+            context, shorter = context[first], shorter[first]
+            buckets = buckets_of(_longer(context, shorter), count)
+            yield pack(buckets, context=context, shorter=shorter, times=n[order].astype(np.int32))
 
     def total(table: pa.Table) -> pa.Table:
-        keys, times = unpack(table, pairs=np.int64, times=np.int32)
+        context, shorter, times = unpack(table, context=np.uint64, shorter=np.uint64, times=np.int32)
+        keys = _longer(context, shorter)
         order = np.argsort(keys)
-        keys, cuts = keys[order], runs(keys[order])
-        sums = np.add.reduceat(times[order].astype(np.int64), cuts[:-1]) if len(keys) else times.astype(np.int64)
-        often = sums >= least
-        return pa.table({"pair": keys[cuts[:-1]][often], "n": sums[often]})
+        keys = keys[order]
+        cuts = runs(keys)
+        sums = np.add.reduceat(times[order], cuts[:-1], dtype=np.int64) if len(keys) else np.zeros(0, np.int64)
+        often = sums >= LEAST_COUNT
+        first = order[cuts[:-1][often]]
+        columns = {"sequence": keys[cuts[:-1][often]], "context": context[first], "shorter": shorter[first]}
+        return pa.table({**{k: x.view(np.int64) for k, x in columns.items()}, "n": sums[often]})
 
-    packed = texts.mapInArrow(pairs, schema("pairs", "times"))
-    # at most the inverse of the least share for each context length
-    return packed.groupBy("bucket").applyInArrow(total, "pair long, n long").toArrow()
+    packed = texts.mapInArrow(sent, schema("context", "shorter", "times"))
+    return packed.groupBy("bucket").applyInArrow(total, "sequence long, context long, shorter long, n long")
 
 
-def _predict(
-    levels: list[Level], before: list[np.ndarray], words: np.ndarray, root: np.ndarray
-) -> np.ndarray:
-    """log10 probability of each word after its longest kept context.
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    folder = fresh_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
-    ``before[k]`` is the hash of the last ``k + 1`` words, ``words`` the numbers of common words
-    (-1: others) and ``root`` what a single word has at the root.
+
+def _level(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """The tree's prediction of the last token of each sequence.
+
+    ``known`` has ``n`` and ``chance`` (log10 probability of the last token) of the sequences one
+    token shorter.  Adds ``chance``, and for kept contexts ``rest``: the log10 factor by which other
+    tokens differ from what the shorter context predicts.  ``gain`` is what a sequence changes in
+    the score of a text that has the context.
     """
-    total, open_ = np.zeros(len(words)), np.ones(len(words), bool)
-    for level, hashes in reversed(list(zip(levels, before, strict=False))):
-        context = _find(level.contexts, hashes)
-        context[~open_] = -1
-        pair = _find(level.pairs, np.where((context >= 0) & (words >= 0), context << 32 | words, -1))
-        found, left = pair >= 0, (context >= 0) & (pair < 0)
-        total[found] += level.log10[pair[found]]
-        total[left] += level.rest[context[left]]
-        open_ &= ~found
-    return total + np.where(open_, root, 0)
-
-
-def _levels(texts: DataFrame, common: Vocabulary) -> list[Level]:
-    """The kept contexts of each length, grown from single words on."""
-    levels: list[Level] = []
-    root = common.root(common.counts)
-    often = common.counts >= max(LEAST_FOLLOWERS, CONTEXT_SHARE * common.tokens)
-    times = common.counts[often]
-    ends = [common.hashes[often]]  # for each context the hashes of its last one, two ... words
-    for depth in range(1, DEPTH + 1):
-        order = np.argsort(ends[-1])
-        ends, times = [x[order] for x in ends], times[order]
-        if not len(times):
-            break
-        found = _followers(texts, ends[-1], depth, common)
-        order = np.argsort(found["pair"].to_numpy())
-        pairs, n = found["pair"].to_numpy()[order], found["n"].to_numpy()[order]
-        of, word = pairs >> 32, pairs & 0xFFFFFFFF
-        shorter = 10 ** _predict(levels, [x[of] for x in ends[:-1]], word, root[word])
-        added, size = np.bincount(of, n * np.log(n / times[of] / shorter), len(times)), np.bincount(of, minlength=len(times))
-        kept = (size > 0) & (added >= LEAST_DIVERGENCE * size)
-        chance = (n + SMOOTHING * shorter) / (times[of] + SMOOTHING)
-        left = np.maximum(1 - np.bincount(of, chance, len(times)), 1e-9)
-        free = np.maximum(1 - np.bincount(of, shorter, len(times)), 1e-9)
-        number, of_kept = np.cumsum(kept) - 1, kept[of]
-        levels.append(
-            Level(
-                ends[-1][kept],
-                np.log10(left / free)[kept],
-                (number[of] << 32 | word)[of_kept],
-                np.log10(chance)[of_kept],
-            )
-        )
-        longer = n >= max(LEAST_FOLLOWERS, CONTEXT_SHARE * common.tokens)
-        last = common.hashes[word[longer]]
-        ends = [last, *(x[of[longer]] * np.uint64(_FACTOR) + last for x in ends)]
-        times = n[longer]
-    return levels
+    rows = counts.join(known.select(F.col("sequence").alias("shorter"), F.col("chance").alias("before")), "shorter").join(
+        known.select(F.col("sequence").alias("context"), F.col("n").alias("times")), "context"
+    )
+    before = F.pow(F.lit(10.0), F.col("before"))
+    rows = rows.withColumn("own", (F.col("n") + SMOOTHING * before) / (F.col("times") + SMOOTHING))
+    left, free = (F.greatest(1 - F.sum(x), F.lit(1e-9)) for x in (F.col("own"), before))
+    added = F.sum(F.col("n") * F.log(F.col("n") / F.col("times") / before))
+    contexts = rows.groupBy("context").agg(
+        F.log10(left / free).alias("rest"), (added >= LEAST_DIVERGENCE * F.count("*")).alias("kept")
+    )
+    chance = F.when(F.col("rest").isNotNull(), F.log10("own")).otherwise(F.col("before"))
+    return rows.join(contexts.where("kept").drop("kept"), "context", "left").select(
+        "sequence", "context", "n", "rest", chance.alias("chance"), (chance - F.col("before") - F.col("rest")).alias("gain")
+    )
+
+
+def _values(texts: DataFrame, tokens: DataFrame, total: int) -> DataFrame:
+    """``value`` of every single token and of every longer sequence that the tree uses.
+
+    ``n`` counts single tokens and is 0 for longer sequences; ``times`` counts both.
+    """
+    root = F.log10((F.col("n") - DISCOUNT) / max(total, 1))
+    parts = [tokens.select("sequence", "n", root.alias("value"), F.col("n").alias("times"))]
+    known = tokens.where(F.col("n") >= LEAST_COUNT).select("sequence", "n", root.alias("chance"))
+    none = F.lit(0).cast("long")
+    for size in range(2, DEPTH + 2):
+        counts = _stored(_sequence_counts(texts, size, Filter.of(known)), "sequence-counts")
+        known = _stored(_level(counts, known), "suffix-tree")
+        kept = known.where("rest is not null")
+        parts.append(kept.select("sequence", none.alias("n"), F.col("gain").alias("value"), F.col("n").alias("times")))
+        contexts = kept.groupBy("context").agg(F.first("rest").alias("value"))
+        parts.append(contexts.select(F.col("context").alias("sequence"), none.alias("n"), "value", none.alias("times")))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionAll(part)
+    sums = [F.sum(x).alias(x) for x in ("n", "value")]
+    # sequences used only as contexts have no count here, so they always go through the shuffle
+    return _stored(every.groupBy("sequence").agg(*sums, F.max("times").alias("times")), "sequence-values")
 
 
 def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
-    """Score every text with a tree and word counts learned from the rows that aren't held out.
+    """Score every text with a tree and token counts learned from the rows that aren't held out.
 
     ``documents`` needs ``doc_id`` (unique), ``text`` and the boolean column ``held_out`` names; NULL
     there counts as false.  A text's tokens are its words, ASCII letters lower-cased, and one end.
@@ -213,52 +207,51 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     ``base_score`` (log10 probability by single token counts plus one) and ``score`` (by the tree).
     NULL and empty texts have the end alone.
     """
-    spark = documents.sparkSession
-    folder = fresh_folder(spark, "word-counts")
-    trained = documents.where(~F.coalesce(F.col(held_out), F.lit(False)))
-    _word_counts(trained.select("doc_id", "text")).write.parquet(folder)
-    words = spark.read.parquet(folder)
-    tokens, kinds, ends = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)),
-        F.count("*"),
-        F.coalesce(F.sum(F.when(F.octet_length("word") == 0, F.col("n"))), F.lit(0)),
-    ).first()
-    # at most the inverse of the share
-    often = words.where((F.col("n") >= COMMON_SHARE * tokens) & (F.octet_length("word") > 0)).toArrow()
-    hashes = often["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    common = Vocabulary(hashes[order], often["n"].to_numpy()[order], tokens, kinds, ends)
-    levels = _levels(trained.select("doc_id", "text"), common)
-    count = bucket_count(spark)
-    columns = ("docs", "hashes", "own", "sizes", "known", "base", "scores", "word", "times")
+    trained = documents.where(~F.coalesce(F.col(held_out), F.lit(False))).select("doc_id", "text")
+    singles = _stored(_token_counts(trained), "token-counts")
+    tokens, kinds = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    values = _values(trained, singles, tokens)
+    longer = Filter.of(values.where("n = 0"))
+    # at most the inverse of the share for each length
+    often = values.where(F.col("times") >= COMMON_SHARE * tokens).toArrow()
+    common = often["sequence"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    common, common_n, common_value = common[order], often["n"].to_numpy()[order], often["value"].to_numpy()[order]
+    count = bucket_count(documents.sparkSession)
+    columns = ("docs", "asked", "own", "sizes", "known", "base", "scores", "sequence", "times", "value")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([ends])
-        for ids, texts in blocks(batches):
-            _, _, _, hashes, of = _hashed(texts)
-            place, docs, n = common.places(hashes), np.array(ids, np.int64), len(ids)
-            rare = place < 0
-            times = np.where(rare, 0, common.counts[place]) if len(common.counts) else np.zeros(len(place))
-            before = []
-            for depth in range(1, len(levels) + 1):
-                at, rolled = _before(hashes, of, depth)
-                before.append(np.zeros(len(hashes), np.uint64))
-                before[-1][at] = rolled
-            scores = _predict(levels, before, place, np.where(rare, 0, common.root(times)))
-            own = {
-                "own": docs,
-                "sizes": np.bincount(of, minlength=n) + 1,
-                "known": np.bincount(of, ~rare, n).astype(np.int64) + int(ends > 0),
-                "base": np.bincount(of, np.where(rare, 0, np.log10(times + 1.0)), n) + np.log10(ends + 1),
-                "scores": np.bincount(of, scores, n) + common.root(end)[0],
-            }
-            yield filled(pack(buckets_of(hashes[rare], count), docs=docs[of[rare]], hashes=hashes[rare]))
+        for ids, texts in blocks(batches, COUNT_BLOCK):
+            keys, of = _tokens(texts)
+            docs, n = np.array(ids, np.int64), len(ids)
+            own = {"own": docs, "sizes": np.bincount(of, minlength=n), "known": np.zeros(n, np.int64)}
+            own |= {"base": np.zeros(n), "scores": np.zeros(n)}
+            asked, askers = [], []
+            for size in range(1, DEPTH + 2):
+                chosen = _within(of, size)
+                if size > 1:
+                    keys = _longer(keys[:-1], keys[1:])
+                    chosen &= longer.may_hold(keys)
+                key, text = keys[chosen], of[size - 1 :][chosen]
+                place = _find(common, key)
+                found = place >= 0
+                asked.append(key[~found])
+                askers.append(docs[text[~found]])
+                add(own, text[found], common_n[place[found]], common_value[place[found]])
+            asked = np.concatenate(asked)
+            yield filled(pack(buckets_of(asked, count), docs=np.concatenate(askers), asked=asked))
             yield filled(pack(np.full(n, abs(hash(ids[0])) % count, np.int32), **own))
 
+    def add(sums: dict[str, np.ndarray], of: np.ndarray, times: np.ndarray, value: np.ndarray) -> None:
+        size = len(sums["own"])
+        sums["known"] += np.bincount(of, times > 0, size).astype(np.int64)
+        sums["base"] += np.bincount(of, np.log10(times + 1.0), size)
+        sums["scores"] += np.bincount(of, value, size)
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = batch.column(0).to_numpy().view(np.uint64)
-            yield filled(pack(buckets_of(hashes, count), word=hashes, times=batch.column(1).to_numpy()))
+            sequence, times, value = (x.to_numpy() for x in batch.columns)
+            yield filled(pack(buckets_of(sequence.view(np.uint64), count), sequence=sequence, times=times, value=value))
 
     def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
         have = dict(zip(batch.schema.names, batch.columns, strict=True))
@@ -266,30 +259,28 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         return pa.RecordBatch.from_arrays([have.get(x, empty) for x in ("bucket", *columns)], ["bucket", *columns])
 
     def looked_up(table: pa.Table) -> pa.Table:
-        docs, hashes, own, sizes, known, base, scores, word, times = unpack(
-            table, docs=np.int64, hashes=np.uint64, own=np.int64, sizes=np.int64, known=np.int64,
-            base=np.float64, scores=np.float64, word=np.uint64, times=np.int64,
+        docs, asked, own, sizes, known, base, scores, sequence, times, value = unpack(
+            table, docs=np.int64, asked=np.uint64, own=np.int64, sizes=np.int64, known=np.int64,
+            base=np.float64, scores=np.float64, sequence=np.uint64, times=np.int64, value=np.float64,
         )
-        order = np.argsort(word)
-        word, times = np.append(word[order], np.uint64(0)), np.append(times[order], 0)
-        place = np.searchsorted(word[:-1], hashes)
-        times = np.where(word[place] == hashes, times[place], 0)
-        distinct, inverse = np.unique(docs, return_inverse=True)
+        order = np.argsort(sequence)
+        sequence, times, value = sequence[order], times[order], value[order]
+        distinct = np.unique(docs)
         n = len(distinct)
-        owners, nothing = np.concatenate([own, distinct]), np.zeros(n, np.int64)
-        found = pack(
-            buckets_of(owners, count),
-            own=owners,
-            sizes=np.concatenate([sizes, nothing]).astype(np.int32),
-            known=np.concatenate([known, np.bincount(inverse, times > 0, n).astype(np.int64)]).astype(np.int32),
-            base=np.concatenate([base, np.bincount(inverse, np.log10(times + 1.0), n)]),
-            scores=np.concatenate([scores, np.bincount(inverse, common.root(times), n)]),
-        )
-        return pa.Table.from_batches([found])
+        sums = {"own": distinct, "sizes": np.zeros(n, np.int64), "known": np.zeros(n, np.int64)}
+        sums |= {"base": np.zeros(n), "scores": np.zeros(n)}
+        for k in range(0, len(asked), LOOKUPS_AT_ONCE):
+            part = slice(k, k + LOOKUPS_AT_ONCE)
+            place = _find(sequence, asked[part])
+            found = place >= 0
+            add(sums, np.searchsorted(distinct, docs[part][found]), times[place[found]], value[place[found]])
+        before = {"own": own, "sizes": sizes, "known": known, "base": base, "scores": scores}
+        both = {k: np.concatenate([x, sums[k]]) for k, x in before.items()}
+        return pa.Table.from_batches([pack(buckets_of(both["own"], count), **both)])
 
     def summed(table: pa.Table) -> pa.Table:
         own, sizes, known, base, scores = unpack(
-            table, own=np.int64, sizes=np.int32, known=np.int32, base=np.float64, scores=np.float64
+            table, own=np.int64, sizes=np.int64, known=np.int64, base=np.float64, scores=np.float64
         )
         docs, of = np.unique(own, return_inverse=True)
         counts = {k: np.bincount(of, x, len(docs)).astype(np.int64) for k, x in (("n_tokens", sizes), ("n_known", known))}
@@ -297,9 +288,10 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         return pa.table({"doc_id": docs, **counts, **sums})
 
     packed = documents.select("doc_id", "text").mapInArrow(spread, schema(*columns))
-    known = words.where(F.octet_length("word") > 0).select("hash", "n").mapInArrow(listed, schema(*columns))
+    table = values.select("sequence", "n", "value").mapInArrow(listed, schema(*columns))
+    unknown = math.log10(DISCOUNT * max(kinds, 1) / max(tokens, 1))
     return (
-        packed.unionAll(known)
+        packed.unionAll(table)
         .groupBy("bucket")
         .applyInArrow(looked_up, schema("own", "sizes", "known", "base", "scores"))
         .groupBy("bucket")
@@ -309,7 +301,7 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
             "n_tokens",
             "n_known",
             F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-            "score",
+            (F.col("base") - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
+            (F.col("score") + (F.col("n_tokens") - F.col("n_known")) * unknown).alias("score"),
         )
     )

@@ -74,6 +74,53 @@ def test_base_score_and_gain_on_unseen_texts(spark, mid_dir):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def _plain_tree_scores(texts: dict[int, list[str]], trained: set[int]) -> dict[int, float]:
+    """The tree's scores by its definition, with dictionaries."""
+    counts = Counter(
+        tuple(x[i : i + k]) for d, x in texts.items() if d in trained for k in range(1, 5) for i in range(len(x) - k + 1)
+    )
+    total, kinds = sum(n for x, n in counts.items() if len(x) == 1), sum(len(x) == 1 for x in counts)
+    followers: dict[tuple, list] = {}
+    for x, n in counts.items():
+        if len(x) > 1 and n >= 5:
+            followers.setdefault(x[:-1], []).append((x[-1], n))
+    kept: dict[tuple, tuple[dict, float]] = {}
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return (counts[word,] - 0.5 if counts[word,] else 0.5 * kinds) / total
+        if context not in kept:
+            return chance(context[1:], word)
+        own, rest = kept[context]
+        return own[word] if word in own else rest * chance(context[1:], word)
+
+    for context in sorted(followers, key=len):
+        after, times = followers[context], counts[context]
+        before = {w: chance(context[1:], w) for w, _ in after}
+        if sum(n * math.log(n / times / before[w]) for w, n in after) >= 3 * len(after):
+            own = {w: (n + 5 * before[w]) / (times + 5) for w, n in after}
+            kept[context] = own, max(1 - sum(own.values()), 1e-9) / max(1 - sum(before.values()), 1e-9)
+    return {d: sum(math.log10(chance(tuple(x[max(0, i - 3) : i]), w)) for i, w in enumerate(x)) for d, x in texts.items()}
+
+
+def test_tree_scores_equal_a_plain_tree(spark, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("held_out", F.col("doc_id") % 7 == 2)
+    rows = documents.select("doc_id", "text", "held_out").collect()
+    texts = {r.doc_id: [*re.findall(WORD, re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")), "\n"] for r in rows}
+    expected = _plain_tree_scores(texts, {r.doc_id for r in rows if not r.held_out})
+    for row in likelihood(documents).collect():
+        assert math.isclose(row.score, expected[row.doc_id], rel_tol=1e-6)
+
+
+def test_rare_contexts_count_in_large_corpora(spark):
+    # made-up texts: 300,000 different words around a phrase that occurs eight times
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(3000)) + " scarlet heron" * (i < 8), False) for i in range(100)]
+    rows += [(1000, "scarlet heron", True), (1001, "heron scarlet", True)]
+    found = {r.doc_id: r for r in likelihood(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert math.isclose(found[1000].base_score, found[1001].base_score)
+    assert found[1000].score > found[1001].score + 2
+
+
 def test_page_text_on_unseen_layouts(spark):
     model = train(labelled_pages(400))
     right = total = 0
