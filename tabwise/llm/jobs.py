@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwise.llm import bpe, grammar, leaks, near_copies, pages, quality, repeats, suffix_tree, tokens, toxicity
+from tabwise.llm import (
+    bpe, grammar, infill, leaks, near_copies, pages, quality, repeats, shards, suffix_tree, tokens, toxicity, whitening,
+)
 from tabwise.llm.packed import bucket_count
 from tabwise.runtime import fresh_folder
 
@@ -92,3 +94,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judged(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading components of all, one row for each component."""
+    vectors = whitening.on_grid(_table(spark, data_dir, "embeddings").select("vec_id", "embedding")).select("vec_id", "grid")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (
+        whitening.whitened(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+            "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of both forms."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return infill.rearranged(documents).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents dealt to 24 shards of nearly equal size, in the order of their ids."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return shards.balanced_shards(documents, 24).select(
+        "doc_id", shards.text_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
