@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +24,15 @@ def rmse(scored: DataFrame, label: str = "label", prediction: str = "prediction"
     return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count(F.lit(1)).alias("rows"))
 
 
-def _range_of(value: Column, cuts: Sequence) -> Column:
-    """Index of the score range holding ``value``: how many cut points lie below it."""
-    if not cuts:
-        return F.lit(0)
-    return F.aggregate(F.array(*[F.lit(c) for c in cuts]), F.lit(0),
-                       lambda acc, c: acc + F.when(value > c, 1).otherwise(0))
+def _with_range(df: DataFrame, order: str, cuts: Sequence) -> DataFrame:
+    """Add ``_range``, the place of the score range that holds ``order``, found by binary search.
+
+    NaN, which Spark orders above all numbers, gets the last range of its own.
+    """
+    ends = [float("-inf"), *sorted({float(c) for c in cuts} - {float("-inf"), float("inf")}), float("inf")]
+    score = df.withColumn("_score", F.col(order).cast("double"))
+    ranged = Bucketizer(splits=ends, inputCol="_score", outputCol="_range", handleInvalid="keep").transform(score)
+    return ranged.withColumn("_range", F.col("_range").cast("int")).drop("_score")
 
 
 def descending_running_totals(df: DataFrame, order: str, values: Sequence[str],
@@ -42,14 +46,13 @@ def descending_running_totals(df: DataFrame, order: str, values: Sequence[str],
     ranges = max(2, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.agg(F.percentile_approx(order, probs, 10_000)).first()[0] or []
-    cuts = sorted(set(c for c in cuts if c is not None))
-    ranged = df.withColumn("_range", _range_of(F.col(order), cuts))
+    ranged = _with_range(df, order, [c for c in cuts if c is not None and c == c])
     totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(v) for v in values]).collect()
     totals = sorted(totals, key=lambda r: r["_range"])
     out = ranged
     w = Window.partitionBy("_range").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for v in values:
-        offsets, above = [0] * (len(cuts) + 1), 0
+        offsets, above = [0] * (len(cuts) + 2), 0
         for r in reversed(totals):
             offsets[r["_range"]] = above
             above += r[v] or 0

@@ -75,20 +75,24 @@ def cross_validate(features: Sequence, model, param_maps: list[dict], evaluator,
 
     Inside each fold the feature stages are fitted on the fold's training rows
     only -- no statistic of the validation rows leaks in -- and fitted once for
-    all grid settings.  Every (fold, setting) fit then runs concurrently, up to
-    ``parallelism`` at a time, over the cached prepared folds.  On equal mean
-    scores the earlier grid point wins.  The best setting is refitted, features
-    included, on all training rows, which are cached once for all folds.
+    all grid settings.  The training rows are cached until then; what stays
+    cached while the models are fitted are the label and the features of each
+    fold.  Every (fold, setting) fit then runs concurrently, up to
+    ``parallelism`` at a time.  On equal mean scores the earlier grid point
+    wins.  The best setting is refitted, features included, on all training rows.
     """
+    needed = [model.getFeaturesCol(), model.getLabelCol()]
     with ExitStack() as cached:
-        rows = cached.enter_context(persisted(train))
-        folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
         prepared = []
-        for fold in folds:
-            fold_rows = cached.enter_context(persisted(rows.where(F.col(fold_col) != fold)))
-            stages = Pipeline(stages=list(features)).fit(fold_rows)
-            prepared.append((cached.enter_context(persisted(stages.transform(fold_rows))),
-                             cached.enter_context(persisted(stages.transform(rows.where(F.col(fold_col) == fold))))))
+        with persisted(train) as rows:
+            folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
+            for fold in folds:
+                inside = F.col(fold_col) != fold
+                stages = Pipeline(stages=list(features)).fit(rows.where(inside))
+                sides = [stages.transform(rows.where(side)).select(*needed) for side in (inside, ~inside)]
+                prepared.append([cached.enter_context(persisted(side)) for side in sides])
+                for side in sides:
+                    side.count()  # fills the cache while the rows it comes from are still there
 
         def score(task: tuple[int, int]) -> tuple[int, float]:
             fold, setting = task
@@ -104,10 +108,38 @@ def cross_validate(features: Sequence, model, param_maps: list[dict], evaluator,
         means = [t / len(folds) for t in totals]
         pick = max if evaluator.isLargerBetter() else min
         best = means.index(pick(means))
-        best_model = fit_pipeline(list(features) + [model.copy(param_maps[best])], rows)
+    best_model = fit_pipeline(list(features) + [model.copy(param_maps[best])], train)
     return Tuned(param_maps, means, best, best_model)
 
 
+@dataclass
+class Chosen:
+    """The model that scored best on validation rows, all validation scores by name, and its score on test rows."""
+
+    name: str
+    model: PipelineModel
+    validation_scores: dict[str, float]
+    test_score: float
+
+
+def choose_on_validation(features: Sequence, models: dict[str, Estimator], evaluator, train: DataFrame,
+                         validation: DataFrame, test: DataFrame, parallelism: int = 4) -> Chosen:
+    """Fit each model on the training rows and choose the one that scores best on the validation rows.
+
+    On equal scores the earlier model wins.  Feature stages are fitted once, on training rows, and the
+    test rows are scored by the chosen model alone.
+    """
+    with persisted(train) as rows:
+        prepared = Pipeline(stages=list(features)).fit(rows)
+        with persisted(prepared.transform(rows)) as ready, persisted(prepared.transform(validation)) as unseen:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                fitted = dict(zip(models, pool.map(lambda model: model.fit(ready), models.values()), strict=True))
+            scores = {name: evaluator.evaluate(model.transform(unseen)) for name, model in fitted.items()}
+    best = (max if evaluator.isLargerBetter() else min)(scores, key=scores.get)
+    model = PipelineModel([*prepared.stages, fitted[best]])
+    return Chosen(best, model, scores, evaluator.evaluate(model.transform(test)))
+
+
 def grid_scores(spark: SparkSession, tuned: Tuned, columns: Sequence[tuple[str, Param, str]],
                 metric: str) -> DataFrame:
     """One row per grid point with its mean fold score and ``best`` on the winning row.

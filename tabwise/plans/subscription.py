@@ -66,8 +66,8 @@ def logistic_model(reg_param: float = 0.1, max_iter: int = 50) -> LogisticRegres
 
 
 def forest_model() -> RandomForestClassifier:
-    """200 trees of depth 6 on sampled features, leaves of at least 10 clients."""
-    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=200, maxDepth=6,
+    """100 trees of depth 6 on sampled features, leaves of at least 10 clients."""
+    return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6,
                                   featureSubsetStrategy="sqrt", minInstancesPerNode=10, maxBins=64, seed=7)
 
 
