@@ -8,6 +8,8 @@ session's shared checkpoint directory and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import zlib
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,9 @@ from tabwise.operators.features import encoded_feature_stages
 from tabwise.operators.models import fit_pipeline
 from tabwise.plans.bank import contacts
 from tabwise.plans.trees import count_by_species
-from tabwise.runtime import fresh_folder, made_here
+from tabwise.runtime import checkpoint_root, fresh_folder
 from tabwise.sources.delimited import conform, read_delimited, read_keeping_text, underscore_names, write_delimited
+from tabwise.sources.exports import replace_export
 from tabwise.sources.lines import drop_header_lines, field, integer_field, read_lines
 from tabwise.sources.schemas import BANK_BIRTHDATES, BANK_CONTACTS, PASSENGERS_TEST
 from tabwise.sources.tables import BANK_CATEGORICAL, BANK_PREDICTORS, read_table
@@ -92,18 +95,20 @@ def birth_date_export(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAU
 def export_species_counts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write the per-species tree counts as Parquet and return them read back.
 
-    A folder this run created (see :func:`tabwise.runtime.fresh_folder`) has its
-    earlier contents replaced; any other existing folder is refused, so data
-    the job did not write is never deleted.
+    They take the place of an earlier export in ``folder``, also one of another run; a folder that
+    holds anything else is refused (see :func:`tabwise.sources.exports.replace_export`).
     """
-    mode = "overwrite" if made_here(folder) else "errorifexists"
-    count_by_species(spark, data_dir).write.mode(mode).parquet(folder)
+    replace_export(count_by_species(spark, data_dir), folder)
     return spark.read.parquet(folder)
 
 
 def count_by_species_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-species tree counts exported to the job's Parquet folder and read back."""
-    return export_species_counts(spark, data_dir, fresh_folder(spark, "species_counts"))
+    """Per-species tree counts in the export folder of this data folder, read back.
+
+    Each run replaces the export of the one before.
+    """
+    name = f"{os.path.basename(data_dir.rstrip('/'))}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return export_species_counts(spark, data_dir, f"{checkpoint_root(spark)}/tabwise/exports/species_counts/{name}")
 
 
 def feature_table(table: DataFrame) -> DataFrame:

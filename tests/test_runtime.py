@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tabwise.runtime import checkpoint_root, fresh_folder, made_here
+from tabwise.runtime import checkpoint_root, fresh_folder
 
 
 def test_fresh_folders_live_under_the_checkpoint_folder(spark):
@@ -10,5 +10,3 @@ def test_fresh_folders_live_under_the_checkpoint_folder(spark):
     a, b = fresh_folder(spark, "x"), fresh_folder(spark, "x")
     assert a != b
     assert a.startswith(root) and b.startswith(root)
-    assert made_here(a) and made_here(b + "/")
-    assert not made_here(root)
