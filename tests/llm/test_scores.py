@@ -6,13 +6,14 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tabwise.llm.leaks import leaked_items, without_leaks
 from tabwise.llm.pages import labelled_pages, main_text, read_blocks, train
 from tabwise.llm.quality import judged
 from tabwise.llm.suffix_tree import scored as likelihood
-from tabwise.llm.toxicity import fit, fit_on_labels
+from tabwise.llm.toxicity import ToxicityModel, _logistic, fit_on_labels, word_codes
 from tabwise.llm.toxicity import scored as toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,20 +44,34 @@ def test_quality_follows_labels(spark, mid_dir):
     assert rows.where((F.col("quality") == 1) == F.col("kept")).count() >= 0.97 * rows.count()
 
 
-def test_toxic_texts_score_higher(spark, mid_dir):
-    documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
-    model = fit_on_labels(documents, labels.where("doc_id % 3 != 1"))
-    rows = toxicity(documents, model).join(labels.where("doc_id % 3 = 1"), "doc_id").select("toxic", "score").collect()
-    toxic, clean = ([r.score for r in rows if r.toxic == kind] for kind in (1, 0))
-    wins = sum((a > b) + (a == b) / 2 for a in toxic for b in clean) / (len(toxic) * len(clean))
-    assert wins > 0.65  # a third of the labels are noise
-    assert sum(x >= 0.7 for x in clean) <= 0.03 * len(clean)
-
-
-def test_toxicity_without_examples_or_text(spark):
-    table = spark.createDataFrame([(1, None, 5.0), (2, "", None)], "doc_id long, text string, score double")
-    assert [(round(r.score, 9), r.predicted) for r in toxicity(table, fit([], [])).collect()] == [(0.0, 0), (0.0, 0)]
+def test_toxic_texts_are_caught_in_every_language(spark, large_dir):
+    documents = spark.read.parquet(f"{large_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
+    model = fit_on_labels(documents, labels.where("not held_out"))
+    rows = toxicity(documents, model).join(labels.where("held_out"), "doc_id").groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()
+    caught = {(r.lang, r.toxic): r.share for r in rows}
+    assert len(caught) == 8
+    assert all(share >= 0.75 if toxic else share <= 0.02 for (_, toxic), share in caught.items())
+
+
+def test_toxicity_of_odd_rows(spark):
+    """Texts and labels made up for the test; ``bad`` words mark the toxic ones."""
+    rows = [(i, f"some plain words here {'vile nasty' if i % 4 == 0 else 'nice'} and there {i % 7}", "x") for i in range(200)]
+    rows += [(900, None, "x"), (901, "", "x"), (902, "word " * 400_000 + "vile nasty " * 30_000, "x"), (None, "vile nasty", "x")]
+    table = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)] + [(0, 0), (None, 1), (3, None)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity(table, fit_on_labels(table, labels)).collect()}
+    assert all(found[i].predicted == (i % 4 == 0) for i in range(200))
+    assert found[None].predicted == found[902].predicted == 1 and found[900].score == found[901].score < 0.5
+    assert toxicity(table.limit(0), ToxicityModel()).count() == 0
+    for examples in (labels.limit(0), labels.where("toxic = 1")):
+        assert {r.score for r in toxicity(table, fit_on_labels(table, examples)).collect()} == {_logistic(-1000.0)}
+
+
+def test_codes_of_long_texts_equal_those_of_their_words():
+    text = "Straße, naïve—word;other ".encode() * 60_000
+    short, long = word_codes([text[: len(text) // 60_000], text])
+    assert (np.tile(short, 60_000) == long).all() and len(short) == 3
 
 
 def test_base_score_and_gain_on_unseen_texts(spark, mid_dir):
