@@ -26,13 +26,15 @@ from tabwise.runtime import fresh_folder
 SAMPLE_PER_CLASS = 2_000
 
 WINDOW_WORDS = 16
+#: ends each window, since data that hardly shrinks is stored as it is and would hide a single match
+COMPRESSIBLE = bytes(32)
 #: most words of each dictionary
 TOXIC_WORDS, ORDINARY_WORDS = 2_000, 500
 #: A word marks toxic text when it is in this many of the sampled toxic texts, this many times as
 #: common there as in ordinary ones, and a log-likelihood ratio test rejects chance at this value.
 LEAST_TEXTS, LEAST_RATIO, LEAST_SURPRISE = 3, 4, 12
-#: share of ordinary windows that stay within the threshold
-CLEAN_WINDOWS = 0.99
+#: shares of ordinary windows that may stay within the threshold; the labelled texts decide
+CLEAN_WINDOWS = (0.5, 0.9, 0.99, 0.999)
 TOXIC_FROM = 0.7
 
 #: lower-cases ASCII letters and makes spaces of the other ASCII characters
@@ -41,7 +43,7 @@ _LETTERS = bytes(ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the gain that ordinary windows hardly ever pass, and the score's weights.
+    """Dictionaries, the gain above which a window counts, and the score's weights.
 
     The default, a model without examples, scores every text 0.
     """
@@ -99,7 +101,7 @@ class _Gains:
     def of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes that windows save with the toxic dictionary over the ordinary one, and how many save each."""
         data, toxic, ordinary, size = codes.tobytes(), self.toxic, self.ordinary, 8 * WINDOW_WORDS
-        windows = (data[i : i + size] for i in range(0, max(1, len(data)), size))
+        windows = (data[i : i + size] + COMPRESSIBLE for i in range(0, max(1, len(data)), size))
         return np.unique([len(ordinary(x)) - len(toxic(x)) for x in windows], return_counts=True)
 
 
@@ -227,10 +229,15 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     clean = [x for x, kind in zip(profiles, toxic, strict=True) if not kind]
     gains, windows = (np.concatenate([x[k] for x in clean]) for k in (0, 1))
     order = np.argsort(gains)
-    reached = np.searchsorted(np.cumsum(windows[order]), CLEAN_WINDOWS * windows.sum())
-    threshold = float(gains[order][reached])
-    weights = _fit_weights(np.stack([_signs(*x, threshold) for x in profiles]), toxic)
-    return ToxicityModel(*_dictionaries(counts, (0, 1), texts), threshold, tuple(weights.tolist()))
+    reached = np.searchsorted(np.cumsum(windows[order]), np.array(CLEAN_WINDOWS) * windows.sum())
+    fits = []
+    for threshold in np.unique(gains[order][reached]).tolist():
+        signs = np.stack([_signs(*x, threshold) for x in profiles])
+        weights = _fit_weights(signs, toxic)
+        likelihood = np.log(np.where(toxic, p := _logistic(signs @ weights), 1 - p) + 1e-300).sum()
+        fits.append((likelihood, -threshold, weights.tolist()))
+    _, threshold, weights = max(fits)
+    return ToxicityModel(*_dictionaries(counts, (0, 1), texts), float(-threshold), tuple(weights))
 
 
 def scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
