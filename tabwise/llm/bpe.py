@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tabwise.llm import memory
+
 PLACE_BITS = 32
 PLACE_MASK = (1 << PLACE_BITS) - 1
 NO_MERGE = np.iinfo(np.int64).max
@@ -164,6 +166,9 @@ def _codec(path: str) -> tuple[BpeCodec, dict[str, tuple[int, str, str]]]:
     return BpeCodec(path), {}
 
 
+memory.clears(_codec.cache_clear)
+
+
 def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
     """Encode and decode every text; one row per document with counts and digests.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.llm.components import components
+from tabwise.llm.memory import release
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
 from tabwise.llm.words import blocks, mix, shingle_sets
 from tabwise.runtime import fresh_folder
@@ -40,6 +41,7 @@ def _signature(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for ids, texts in blocks(batches):
         sets = list(shingle_sets(texts, SHINGLE_WORDS))
         marks = np.array([_signature(x) for x in sets], np.uint64).reshape(-1, 2).view(np.int64)
@@ -51,6 +53,7 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _send_shingles(count: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         members: dict[tuple[int, ...], tuple[int, np.ndarray]] = {}
         size = 0
         for ids, texts in blocks(batches):
@@ -81,6 +84,7 @@ def _shared(count: int):
     """Shingles that several members have, with their frequency, sent to the members' buckets."""
 
     def find(table: pa.Table) -> pa.Table:
+        release()
         docs, sizes, hashes = unpack(table, docs=np.int64, sizes=np.int32, hashes=np.uint64)
         order = np.argsort(hashes)
         times = np.diff(runs(hashes[order]))
@@ -100,6 +104,7 @@ def least_overlap(size: np.ndarray | int) -> np.ndarray | int:
 
 
 def _prefixes(table: pa.Table) -> pa.Table:
+    release()
     docs, sizes, hashes, times = unpack(table, docs=np.int64, sizes=np.int32, hashes=np.uint64, times=np.int32)
     order = np.argsort(docs, kind="stable")
     cuts, rows = runs(docs[order]), []

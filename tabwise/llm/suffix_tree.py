@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwise.llm.memory import release
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
 from tabwise.llm.words import blocks, mix, words_of
 from tabwise.runtime import fresh_folder
@@ -46,6 +47,8 @@ _FACTOR = 0xA0761D6478BD642F
 #: hash of the token that ends each text
 _END = 0
 _FILTER_BITS, _BITMAP_BITS = 27, 15
+#: stands for a NULL id
+NO_ID = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     """``sequence`` (a single token) and ``n`` of every token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for _, block in blocks(batches, COUNT_BLOCK):
             hashes, n = np.unique(_tokens(block)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["sequence", "n"])
@@ -114,6 +118,7 @@ def _sequence_counts(texts: DataFrame, size: int, parts: Filter) -> DataFrame:
     count = bucket_count(texts.sparkSession)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for _, block in blocks(batches, COUNT_BLOCK):
             keys, of = _tokens(block)
             for _ in range(size - 2):
@@ -129,6 +134,7 @@ def _sequence_counts(texts: DataFrame, size: int, parts: Filter) -> DataFrame:
             yield pack(buckets, context=context, shorter=shorter, times=n[order].astype(np.int32))
 
     def total(table: pa.Table) -> pa.Table:
+        release()
         context, shorter, times = unpack(table, context=np.uint64, shorter=np.uint64, times=np.int32)
         keys = _longer(context, shorter)
         order = np.argsort(keys)
@@ -201,8 +207,8 @@ def _values(texts: DataFrame, tokens: DataFrame, total: int) -> DataFrame:
 def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     """Score every text with a tree and token counts learned from the rows that aren't held out.
 
-    ``documents`` needs ``doc_id`` (unique), ``text`` and the boolean column ``held_out`` names; NULL
-    there counts as false.  A text's tokens are its words, ASCII letters lower-cased, and one end.
+    ``documents`` needs ``doc_id``, ``text`` and the boolean column ``held_out`` names; NULL there counts
+    as false.  Each row is scored by itself, also when its id is NULL or repeats.  A text's tokens are its words, ASCII letters lower-cased, and one end.
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens of the training side), ``train_tokens``,
     ``base_score`` (log10 probability by single token counts plus one) and ``score`` (by the tree).
     NULL and empty texts have the end alone.
@@ -218,13 +224,15 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     order = np.argsort(common)
     common, common_n, common_value = common[order], often["n"].to_numpy()[order], often["value"].to_numpy()[order]
     count = bucket_count(documents.sparkSession)
-    columns = ("docs", "asked", "own", "sizes", "known", "base", "scores", "sequence", "times", "value")
+    columns = ("docs", "asked", "own", "names", "sizes", "known", "base", "scores", "sequence", "times", "value")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for ids, texts in blocks(batches, COUNT_BLOCK):
             keys, of = _tokens(texts)
-            docs, n = np.array(ids, np.int64), len(ids)
-            own = {"own": docs, "sizes": np.bincount(of, minlength=n), "known": np.zeros(n, np.int64)}
+            docs, n = np.array([x["row"] for x in ids], np.int64), len(ids)
+            names = np.array([NO_ID if x["doc_id"] is None else x["doc_id"] for x in ids], np.int64)
+            own = {"own": docs, "names": names, "sizes": np.bincount(of, minlength=n), "known": np.zeros(n, np.int64)}
             own |= {"base": np.zeros(n), "scores": np.zeros(n)}
             asked, askers = [], []
             for size in range(1, DEPTH + 2):
@@ -240,7 +248,7 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
                 add(own, text[found], common_n[place[found]], common_value[place[found]])
             asked = np.concatenate(asked)
             yield filled(pack(buckets_of(asked, count), docs=np.concatenate(askers), asked=asked))
-            yield filled(pack(np.full(n, abs(hash(ids[0])) % count, np.int32), **own))
+            yield filled(pack(np.full(n, docs[0] % count, np.int32), **own))
 
     def add(sums: dict[str, np.ndarray], of: np.ndarray, times: np.ndarray, value: np.ndarray) -> None:
         size = len(sums["own"])
@@ -259,41 +267,46 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         return pa.RecordBatch.from_arrays([have.get(x, empty) for x in ("bucket", *columns)], ["bucket", *columns])
 
     def looked_up(table: pa.Table) -> pa.Table:
-        docs, asked, own, sizes, known, base, scores, sequence, times, value = unpack(
-            table, docs=np.int64, asked=np.uint64, own=np.int64, sizes=np.int64, known=np.int64,
+        release()
+        docs, asked, own, names, sizes, known, base, scores, sequence, times, value = unpack(
+            table, docs=np.int64, asked=np.uint64, own=np.int64, names=np.int64, sizes=np.int64, known=np.int64,
             base=np.float64, scores=np.float64, sequence=np.uint64, times=np.int64, value=np.float64,
         )
         order = np.argsort(sequence)
         sequence, times, value = sequence[order], times[order], value[order]
         distinct = np.unique(docs)
         n = len(distinct)
-        sums = {"own": distinct, "sizes": np.zeros(n, np.int64), "known": np.zeros(n, np.int64)}
+        sums = {"own": distinct, "names": np.full(n, NO_ID), "sizes": np.zeros(n, np.int64), "known": np.zeros(n, np.int64)}
         sums |= {"base": np.zeros(n), "scores": np.zeros(n)}
         for k in range(0, len(asked), LOOKUPS_AT_ONCE):
             part = slice(k, k + LOOKUPS_AT_ONCE)
             place = _find(sequence, asked[part])
             found = place >= 0
             add(sums, np.searchsorted(distinct, docs[part][found]), times[place[found]], value[place[found]])
-        before = {"own": own, "sizes": sizes, "known": known, "base": base, "scores": scores}
+        before = {"own": own, "names": names, "sizes": sizes, "known": known, "base": base, "scores": scores}
         both = {k: np.concatenate([x, sums[k]]) for k, x in before.items()}
         return pa.Table.from_batches([pack(buckets_of(both["own"], count), **both)])
 
     def summed(table: pa.Table) -> pa.Table:
-        own, sizes, known, base, scores = unpack(
-            table, own=np.int64, sizes=np.int64, known=np.int64, base=np.float64, scores=np.float64
+        release()
+        own, names, sizes, known, base, scores = unpack(
+            table, own=np.int64, names=np.int64, sizes=np.int64, known=np.int64, base=np.float64, scores=np.float64
         )
         docs, of = np.unique(own, return_inverse=True)
         counts = {k: np.bincount(of, x, len(docs)).astype(np.int64) for k, x in (("n_tokens", sizes), ("n_known", known))}
         sums = {k: np.bincount(of, x, len(docs)) for k, x in (("base", base), ("score", scores))}
-        return pa.table({"doc_id": docs, **counts, **sums})
+        ids = np.full(len(docs), NO_ID)
+        np.maximum.at(ids, of, names)
+        return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), **counts, **sums})
 
-    packed = documents.select("doc_id", "text").mapInArrow(spread, schema(*columns))
+    rows = documents.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("id"), "text")
+    packed = rows.mapInArrow(spread, schema(*columns))
     table = values.select("sequence", "n", "value").mapInArrow(listed, schema(*columns))
     unknown = math.log10(DISCOUNT * max(kinds, 1) / max(tokens, 1))
     return (
         packed.unionAll(table)
         .groupBy("bucket")
-        .applyInArrow(looked_up, schema("own", "sizes", "known", "base", "scores"))
+        .applyInArrow(looked_up, schema("own", "names", "sizes", "known", "base", "scores"))
         .groupBy("bucket")
         .applyInArrow(summed, "doc_id long, n_tokens long, n_known long, base double, score double")
         .select(

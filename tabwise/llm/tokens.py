@@ -13,6 +13,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabwise.llm import memory
+
 CACHED_WORDS = 1_200_000
 
 
@@ -54,6 +56,9 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+memory.clears(encoder.cache_clear)
+
+
 def length_histogram(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """What each context limit keeps and cuts, from the exact histogram of encoded lengths.
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tabwise.llm.memory import release
 from tabwise.llm.words import BLOCK_BYTES, words_of
 from tabwise.runtime import fresh_folder
 
@@ -250,6 +251,7 @@ def scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     place = kept.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         gains, weights = _Gains(model.toxic, model.ordinary), np.array(model.weights)
         for rows, codes in _texts_of(batches, place):
             scores = _logistic(np.array([_signs(*gains.of(x), model.threshold) @ weights for x in codes]))

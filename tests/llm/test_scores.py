@@ -162,3 +162,12 @@ def test_leaks_are_found_with_edits(spark):
     assert (found[1, 9].score, found[1, 9].first_word, found[1, 9].end_word) == (1.0, 2, 32)
     assert {r.doc_id for r in without_leaks(documents, benchmark).collect()} == {3, 4, 5}
     assert leaked_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_likelihood_scores_each_row_by_itself(spark):
+    """Rows without an id, with the same id and other texts, and copies."""
+    rows = [(1, "a b c", False), (1, "a b", False), (None, "a b c", False), (None, "a b c", True), (2, None, None), (2, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = sorted((r.doc_id or 0, r.n_tokens) for r in likelihood(table).collect())
+    assert found == [(0, 4), (0, 4), (1, 3), (1, 4), (2, 1), (2, 1)]
+    assert likelihood(table.limit(0)).count() == 0
