@@ -96,3 +96,28 @@ def approx_calls_per_agent(spark: SparkSession, data_dir: str, rsd: float = 0.01
         F.count(F.lit(1)).alias("calls"),
         F.approx_count_distinct("contact_id", rsd).alias("clients"),
     )
+
+
+def clients_to_call_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose latest call did not reach them and who have not subscribed, with the attempts since the last success.
+
+    Calls are ordered by their start, then id.  Only clients who are due are joined with the call
+    log again, to count their attempts; the counts are combined map-side, so a client with very many
+    calls is no burden.
+    """
+    subscribed = F.max(F.coalesce(F.col("y") == "yes", F.lit(False)))
+    clients = (contacts(spark, data_dir, columns=["y"]).union(contacts(spark, data_dir, "bank_birthdates", columns=["y"]))
+               .groupBy("contact_id").agg(subscribed.alias("subscribed")).where(~F.col("subscribed")))
+    log = calls(spark, data_dir, COUNTED).select("contact_id", F.struct("call_ts", "call_id", "outcome").alias("call"))
+    reached = F.coalesce(F.col("call.outcome") == "answered", F.lit(False))
+    due = (log.groupBy("contact_id")
+           .agg(F.max("call").alias("last_call"), F.max(F.when(reached, F.col("call"))).alias("last_reached"))
+           .where(~F.coalesce(F.col("last_call.outcome") == "answered", F.lit(False)))
+           .join(clients, "contact_id", "left_semi"))
+    since = log.join(due, "contact_id").where(F.col("last_reached").isNull() | (F.col("call") > F.col("last_reached")))
+    return since.groupBy("contact_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("last_reached.call_ts").alias("last_reached_ts"),
+        F.max("last_call.call_ts").alias("last_call_ts"),
+        F.max("last_call.outcome").alias("last_outcome"),
+    )

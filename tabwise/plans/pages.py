@@ -93,6 +93,28 @@ def page_views_by_language_decoded(spark: SparkSession, data_dir: str) -> DataFr
     return missed.orderBy(F.desc("total_views"), "language", "pagename")
 
 
+def unlisted_topic_pages(spark: SparkSession, data_dir: str, most_edits: int = 2) -> DataFrame:
+    """Logged pages whose title is nearly that of a listed page in the same language, but that are not listed.
+
+    Titles are compared decoded, without anchors and in lower case; the language is the site's part
+    before the first dot.  Each page comes once, with its nearest listed page.
+    """
+    language = F.substring_index("site", ".", 1).alias("site_language")
+    listed = topic_pages(spark, data_dir)
+    titles = listed.select(language, F.lower(plain_title("url")).alias("listed_title"), "language", "pagename").distinct()
+    pages = (read_table(spark, data_dir, "page_views").groupBy(*PAGE_KEY)
+             .agg(F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("total_views"))
+             .join(listed, PAGE_KEY, "left_anti")
+             .select(*PAGE_KEY, "total_views", language, F.lower(plain_title("url")).alias("title")))
+    alike = (pages.join(titles, "site_language")
+             .where(F.abs(F.length("title") - F.length("listed_title")) <= most_edits)
+             .withColumn("distance", F.levenshtein("title", "listed_title", most_edits))
+             .where("distance >= 0"))
+    nearest = alike.groupBy(*PAGE_KEY, "total_views").agg(F.min(F.struct("distance", "language", "pagename")).alias("nearest"))
+    return nearest.select(*PAGE_KEY, "nearest.language", "nearest.pagename", "nearest.distance", "total_views").orderBy(
+        F.desc("total_views"), *PAGE_KEY)
+
+
 def rising_pages_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` pages of each day whose views rose most since the day before; ties by site, then url.
 
@@ -103,7 +125,7 @@ def rising_pages_by_day(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     earlier = Window.partitionBy(*PAGE_KEY).orderBy("day")
     follows = F.lag("day").over(earlier) == F.date_sub("day", 1)
     rises = daily.withColumn("views_before", F.when(follows, F.lag("views").over(earlier)).otherwise(F.lit(0)))
-    comparable = logs.select(F.date_add("day", 1).alias("day")).distinct()
+    comparable = daily.select(F.date_add("day", 1).alias("day")).distinct()
     rising = rises.withColumn("rise", F.col("views") - F.col("views_before")).where("rise > 0")
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "site", "url"))
     return (rising.join(comparable, "day", "left_semi").withColumn("position", rank).where(F.col("position") <= k)
