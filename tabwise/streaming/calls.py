@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tabwise.runtime import fresh_folder
 from tabwise.sources.tables import read_table, table_path
-from tabwise.streaming.common import read_stream, run_to_end, write_batch
+from tabwise.streaming.common import read_stream, run_to_end, write_batch, write_partitioned_batch
 
 CALL_COLUMNS = ["call_id", "contact_id", "call_ts", "duration_s", "channel", "outcome", "agent", "logged_at"]
 
@@ -32,13 +32,12 @@ def known_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_calls(batch: DataFrame, folders: list[str], batch_id: int) -> DataFrame:
     """One row per call of the batch that no other batch has stored in ``folders``.
 
-    Copies of a call start at the same time, so only stored calls of the batch's time span are read.
+    Copies of a call start at the same time, so only stored calls of the days in the batch are read.
     """
-    first, last = batch.agg(F.min("call_ts"), F.max("call_ts")).first()
+    days = [r[0] for r in batch.select(F.to_date("call_ts")).distinct().collect()]
     stored = [
-        batch.sparkSession.read.schema("call_id bigint, call_ts timestamp_ntz, batch int").parquet(folder)
-        .where(F.col("batch") != batch_id)
-        .where(F.col("call_ts").between(F.lit(first), F.lit(last)))
+        batch.sparkSession.read.schema("call_id bigint, call_date date, batch int").parquet(folder)
+        .where((F.col("batch") != batch_id) & F.col("call_date").isin(days))
         .select("call_id")
         for folder in folders
     ]
@@ -48,7 +47,13 @@ def _new_calls(batch: DataFrame, folders: list[str], batch_id: int) -> DataFrame
 def _prepare(spark: SparkSession, folders: list[str], schema: StructType) -> None:
     """Give each folder an empty first part, so that it can be read before any batch is written."""
     for folder in folders:
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch=-1")
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/call_date=1970-01-01/batch=-1")
+
+
+def _store(calls: DataFrame, folder: str, batch_id: int) -> None:
+    """Add the batch's calls to ``folder``, partitioned by their day."""
+    dated = calls.select(*CALL_COLUMNS, F.to_date("call_ts").alias("call_date"))
+    write_partitioned_batch(dated, folder, batch_id, "call_date")
 
 
 def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder: str,
@@ -56,8 +61,8 @@ def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder:
     """Merge new calls into ``folder/calls``; calls to unknown clients go to ``folder/quarantine``.
 
     A call is stored once, however often and in whatever order its records arrive: each micro-batch
-    drops the calls that earlier ones have stored.  Batches write ``batch=<id>`` folders with
-    overwrite, so a replayed batch replaces its own output and a restart neither loses nor repeats a
+    drops the calls that earlier ones have stored.  Batches write ``batch=<id>`` folders inside those of
+    the day with overwrite, so a replayed batch replaces its own output and a restart neither loses nor repeats a
     call.
     """
     schema = spark.read.parquet(source).schema
@@ -70,8 +75,8 @@ def ingest_calls(spark: SparkSession, source: str, contacts: DataFrame, folder:
         new = _new_calls(batch, folders, batch_id).withColumn("channel", F.lower("channel"))
         checked = new.join(contacts, "contact_id", "left").persist()
         try:
-            write_batch(checked.where(F.col("known")).select(*CALL_COLUMNS), folders[0], batch_id)
-            write_batch(checked.where(F.col("known").isNull()).select(*CALL_COLUMNS), folders[1], batch_id)
+            _store(checked.where(F.col("known")), folders[0], batch_id)
+            _store(checked.where(F.col("known").isNull()), folders[1], batch_id)
         finally:
             checked.unpersist()
 
@@ -122,7 +127,7 @@ def stream_daily_calls(spark: SparkSession, source: str, folder: str, files_per_
         dated = _with_day(batch).persist()
         try:
             on_time = dated.where(F.col("on_time")).select(*CALL_COLUMNS)
-            write_batch(_new_calls(on_time, [kept], batch_id).select(*CALL_COLUMNS), kept, batch_id)
+            _store(_new_calls(on_time, [kept], batch_id), kept, batch_id)
             write_batch(dated.where(~F.col("on_time")).select(*CALL_COLUMNS), f"{folder}/late", batch_id)
         finally:
             dated.unpersist()

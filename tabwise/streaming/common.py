@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,16 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def write_partitioned_batch(rows: DataFrame, folder: str, batch_id: int, *columns: str) -> None:
+    """Write what one micro-batch adds to ``folder``, partitioned by ``columns`` and then the batch.
+
+    Rows are gathered by ``columns`` so that a task writes few folders; adaptive execution splits only
+    the values that are large.  A replayed batch replaces its own parts.
+    """
+    (rows.hint("rebalance", *map(F.col, columns)).withColumn("batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns, "batch").parquet(folder))
+
+
 def latest_version(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The newest ``version=N`` sub-folder of a folder of complete result versions.
 

@@ -17,13 +17,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tabwise.plans.pages import PAGE_KEY, topic_pages
 from tabwise.runtime import fresh_folder
 from tabwise.sources.tables import table_path
-from tabwise.streaming.common import latest_version, read_stream, run_to_end, write_batch
+from tabwise.streaming.common import latest_version, read_stream, run_to_end, write_batch, write_partitioned_batch
 
 LOG_COLUMNS = ["site", "url", "views", "size", "hour", "loaded_at"]
 
-#: Most tasks that write the rows of one hour in one micro-batch.
-TASKS_PER_HOUR = 8
-
 TOTALS_SCHEMA = StructType([StructField("language", StringType()), StructField("pagename", StringType()),
                             StructField("total_views", LongType())])
 
@@ -38,11 +35,11 @@ def ingest_page_views(spark: SparkSession, source: str, folder: str, files_per_b
     good = F.col("views").isNotNull() & F.col("size").isNotNull()
     rows = read_stream(spark, source, schema, files_per_batch).withColumn(
         "part", F.when(good, "good").otherwise("quarantine"))
-    # Cluster each batch by hour so a task writes few hour folders; the page's hash spreads a large hour.
-    spread = rows.repartition("hour", F.pmod(F.xxhash64("url"), F.lit(TASKS_PER_HOUR)))
-    run_to_end(spread.writeStream.format("parquet").outputMode("append").partitionBy("part", "hour")
-               .option("checkpointLocation", f"{folder}/_checkpoints/log")
-               .option("path", f"{folder}/log"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_partitioned_batch(batch, f"{folder}/log", batch_id, "part", "hour")
+
+    run_to_end(rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/_checkpoints/log"))
 
 
 def read_ingested(spark: SparkSession, folder: str, schema: StructType, part: str = "good") -> DataFrame:
@@ -110,14 +107,32 @@ def stream_hourly_site_totals(spark: SparkSession, source: str, folder: str,
     Each micro-batch writes its sums of rows on time to ``folder/sums``; rows arriving more than a
     day after their hour ended go to ``folder/late``.  Whether a row is late follows from its own
     times, so every row reaches exactly one of the two, and no state grows with the history.
+
+    Once the log has rows that arrived later than a day after an hour ended, the hour is closed: its
+    totals are appended to ``folder/closed``, once.  Rows on time whose file came only after that
+    still count in the sums.
     """
     schema = spark.read.parquet(source).schema
 
+    def close_hours(arrived: DataFrame, batch_id: int) -> None:
+        """Append the hours whose day has passed since the batch before; ``clock`` keeps how far each batch came."""
+        before = None
+        if batch_id:
+            before = spark.read.schema("latest timestamp_ntz").parquet(f"{folder}/clock/batch={batch_id - 1}").first()["latest"]
+        now = max((x for x in (before, arrived.first()["latest"]) if x is not None), default=None)
+        write_batch(spark.createDataFrame([(now,)], "latest timestamp_ntz"), f"{folder}/clock", batch_id)
+        deadline = F.col("hour") + F.make_interval(hours=F.lit(ALLOWED_DELAY_HOURS + 1))
+        passed = deadline < F.lit(now).cast("timestamp_ntz")
+        if before is not None:
+            passed &= deadline >= F.lit(before).cast("timestamp_ntz")
+        write_batch(hourly_site_totals(spark, folder).where(passed), f"{folder}/closed", batch_id)
+
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(_hourly_totals(batch.where(_on_time()), "hour"), f"{folder}/sums", batch_id)
+            write_partitioned_batch(_hourly_totals(batch.where(_on_time()), "hour"), f"{folder}/sums", batch_id, "hour")
             write_batch(batch.where(~_on_time()), f"{folder}/late", batch_id)
+            close_hours(batch.agg(F.max("loaded_at").alias("latest")), batch_id)
         finally:
             batch.unpersist()
 
@@ -127,10 +142,16 @@ def stream_hourly_site_totals(spark: SparkSession, source: str, folder: str,
 
 def hourly_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Views and rows per site and hour over all micro-batches so far."""
-    sums = spark.read.schema("site string, hour timestamp_ntz, views bigint, rows bigint").parquet(f"{folder}/sums")
+    sums = spark.read.schema("site string, views bigint, rows bigint, hour timestamp_ntz").parquet(f"{folder}/sums")
     return sums.groupBy("site", "hour").agg(F.sum("views").alias("views"), F.sum("rows").alias("rows"))
 
 
+def closed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of hours that have been closed, each appended once."""
+    columns = "site string, hour timestamp_ntz, views bigint, rows bigint"
+    return spark.read.schema(columns).parquet(f"{folder}/closed").select("site", "hour", "views", "rows")
+
+
 def hourly_views_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly view totals per site from the streaming job, late rows set aside."""
     folder = fresh_folder(spark, "hourly_site_stream")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -95,6 +96,12 @@ def test_hourly_totals_survive_restart(spark, request, folder, backwards):
     late = spark.read.parquet(f"{out}/late").count()
     _, n_late = duckdb_rows(d, "SELECT COUNT(*) FROM page_views WHERE loaded_at > hour + INTERVAL 25 HOUR")
     assert late == n_late[0][0]
+    if not backwards:
+        closed = sorted(map(tuple, pv.closed_hours(spark, out).collect()))
+        _, latest = duckdb_rows(d, "SELECT max(loaded_at) FROM page_views")
+        day = dt.timedelta(hours=25)
+        assert closed == sorted(tuple(r) for r in pv.hourly_site_totals(spark, out).collect()
+                                if r.hour + day < latest[0][0]) and closed
 
 
 @pytest.mark.parametrize("backwards", [False, True])
