@@ -122,15 +122,17 @@ def stream_hourly_site_totals(spark: SparkSession, source: str, folder: str,
         now = max((x for x in (before, arrived.first()["latest"]) if x is not None), default=None)
         write_batch(spark.createDataFrame([(now,)], "latest timestamp_ntz"), f"{folder}/clock", batch_id)
         deadline = F.col("hour") + F.make_interval(hours=F.lit(ALLOWED_DELAY_HOURS + 1))
+        day_after = F.date_add("day", 3).cast("timestamp_ntz")  # later than the deadline of each of its hours
         passed = deadline < F.lit(now).cast("timestamp_ntz")
         if before is not None:
-            passed &= deadline >= F.lit(before).cast("timestamp_ntz")
-        write_batch(hourly_site_totals(spark, folder).where(passed), f"{folder}/closed", batch_id)
+            passed &= (deadline >= F.lit(before).cast("timestamp_ntz")) & (day_after >= F.lit(before).cast("timestamp_ntz"))
+        write_batch(_added_up(_stored_sums(spark, folder).where(passed)), f"{folder}/closed", batch_id)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_partitioned_batch(_hourly_totals(batch.where(_on_time()), "hour"), f"{folder}/sums", batch_id, "hour")
+            sums = _hourly_totals(batch.where(_on_time()), "hour").withColumn("day", F.to_date("hour"))
+            write_partitioned_batch(sums, f"{folder}/sums", batch_id, "day")
             write_batch(batch.where(~_on_time()), f"{folder}/late", batch_id)
             close_hours(batch.agg(F.max("loaded_at").alias("latest")), batch_id)
         finally:
@@ -140,10 +142,17 @@ def stream_hourly_site_totals(spark: SparkSession, source: str, folder: str,
                .option("checkpointLocation", f"{folder}/_checkpoints/sums"))
 
 
+def _stored_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("site string, hour timestamp_ntz, views bigint, rows bigint, day date").parquet(f"{folder}/sums")
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("site", "hour").agg(F.sum("views").alias("views"), F.sum("rows").alias("rows"))
+
+
 def hourly_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Views and rows per site and hour over all micro-batches so far."""
-    sums = spark.read.schema("site string, views bigint, rows bigint, hour timestamp_ntz").parquet(f"{folder}/sums")
-    return sums.groupBy("site", "hour").agg(F.sum("views").alias("views"), F.sum("rows").alias("rows"))
+    return _added_up(_stored_sums(spark, folder))
 
 
 def closed_hours(spark: SparkSession, folder: str) -> DataFrame:
