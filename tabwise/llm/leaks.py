@@ -3,9 +3,10 @@
 Seeds are word n-grams of an item that are rare by the frequency of their words in the corpus,
 so that a shared seed is no coincidence -- however often the item itself was copied.  A text that
 holds a seed is aligned with the item around it (Smith-Waterman over words), which scores copies
-with words changed, added or left out.
+with words changed, added or left out.  Every item has seeds, and the size of the corpus does not
+change which.
 
-Items come in blocks of at most ``ITEMS_PER_BLOCK``, each sent to all tasks, and every block is
+Items come in blocks of about ``BLOCK_WORDS`` words, each sent to all tasks, and every block is
 compared with the whole corpus.  No text is moved between tasks.
 """
 
@@ -14,7 +15,6 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,20 @@ from pyspark.sql import functions as F
 
 from tabwise.llm.words import ROWS_AT_ONCE, blocks, joined, mix, running_hash, span_hashes, word_spans
 
-ITEMS_PER_BLOCK = 5_000
+#: some 40,000 items of 50 words, which take about 70 MB in each task
+BLOCK_WORDS = 2_000_000
 SEED_WORDS = 4
-#: a seed is rare when its words would meet by chance less often than this in the whole corpus
-RARE = 0.1
+#: a seed is rare when its words meet by chance at fewer than this share of all places; so the
+#: number of needless alignments for each GB of text is the same in a corpus of any size
+RARE = 1e-8
+#: an item with a smaller share of rare seeds consists of common words and keeps all its seeds
+LEAST_RARE = 0.5
+#: words taken as read before the corpus, so that a small one has rare words too
+PRIOR_WORDS = 1_000_000
 #: share of an item's words that must align, counted less each difference
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -1.0, -1.0
 
-_FILTER_BITS = 20
 _PLAIN = bytes(ord(chr(i).lower()) if chr(i).isalnum() else 32 for i in range(128)) + bytes(range(128, 256))
 
 
@@ -71,27 +76,45 @@ class _Items:
         self.ids = [i for i, _ in items]
         self.words = [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
         self.vocabulary = np.unique(words)
+        self.short: dict[bytes, list[int]] = defaultdict(list)
+        for k, own in enumerate(self.words):
+            if 0 < len(own) < SEED_WORDS:
+                self.short[own.tobytes()].append(k)
 
     def plant(self, counts: np.ndarray, total: int) -> None:
-        """Keep the rare seeds, given how often the corpus of ``total`` words has each word."""
-        share = np.log((counts + 1) / (total + 1))
-        found = []
-        for k, words in enumerate(self.words):
-            chance = share[np.searchsorted(self.vocabulary, words)]
-            sums = np.convolve(chance, np.ones(SEED_WORDS), "valid") if len(words) >= SEED_WORDS else np.zeros(0)
-            at = np.flatnonzero(sums + np.log(total + 1) < np.log(RARE))
-            found.append(np.stack([_seeds(words)[at], np.full(len(at), k, np.uint64), at.astype(np.uint64)]))
-        seeds, self.item, self.at = np.concatenate([*found, np.zeros((3, 0), np.uint64)], 1)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.at = seeds[order], self.item[order].astype(int), self.at[order].astype(int)
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[self.seeds >> np.uint64(64 - _FILTER_BITS)] = True
+        """Choose each item's seeds, given how often the corpus of ``total`` words has each word."""
+        share = np.log((counts + 1) / (total + PRIOR_WORDS))
+        own = [_seeds(words) for words in self.words]
+        seeds = np.concatenate([*own, np.zeros(0, np.uint64)])
+        item = np.repeat(np.arange(len(own), dtype=np.int32), [len(x) for x in own])
+        at = np.concatenate([*(np.arange(len(x), dtype=np.int32) for x in own), np.zeros(0, np.int32)])
+        chance = [
+            np.convolve(share[np.searchsorted(self.vocabulary, words)], np.ones(SEED_WORDS), "valid")
+            for words in self.words
+            if len(words) >= SEED_WORDS
+        ]
+        # a seed that many items share leads to an alignment with each
+        _, same, sharing = np.unique(seeds, return_inverse=True, return_counts=True)
+        cost = np.concatenate([*chance, np.zeros(0)]) + np.log(sharing[same])
+        rare = cost < np.log(RARE)
+        common = np.bincount(item[rare], minlength=len(own)) < LEAST_RARE * np.bincount(item, minlength=len(own))
+        kept = np.flatnonzero(rare | common[item])
+        kept = kept[np.argsort(seeds[kept], kind="stable")]
+        self.seeds, self.item, self.at = seeds[kept], item[kept], at[kept]
+        bits = max(20, (16 * len(kept)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)
+        self.maybe[self.seeds >> self.shift] = True
 
     def found(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, score, first word, end word) of every item found in each text."""
         words, first = _words(texts)
         seeds = _seeds(words)
-        hits = np.flatnonzero(self.maybe[seeds >> np.uint64(64 - _FILTER_BITS)])
+        for text in np.flatnonzero(np.diff(first) < SEED_WORDS).tolist() if self.short else ():
+            own = words[first[text] : first[text + 1]]
+            for k in self.short.get(own.tobytes(), ()):
+                yield text, self.ids[k], 1.0, 0, len(own)
+        hits = np.flatnonzero(self.maybe[seeds >> self.shift])
         low, high = np.searchsorted(self.seeds, seeds[hits]), np.searchsorted(self.seeds, seeds[hits], "right")
         spots: dict[tuple[int, int], list[int]] = defaultdict(list)
         texts_of = np.searchsorted(first, hits, "right") - 1
@@ -114,11 +137,24 @@ class _Items:
                 yield text, self.ids[k], *best
 
 
+def _batches(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    """The items with an id and a text, each once, in lists of about ``BLOCK_WORDS`` words."""
+    rows = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
+    block, size = [], 0
+    for row in rows.toLocalIterator():
+        block.append((row.item_id, row.text.encode()))
+        size += row.text.count(" ") + 1
+        if size >= BLOCK_WORDS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _item_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[_Items]:
     """Items in blocks, seeds chosen by the word counts of all ``documents``."""
-    rows = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    for block in batched(rows.toLocalIterator(), ITEMS_PER_BLOCK):
-        items = _Items([(x.item_id, x.text.encode()) for x in block])
+    for block in _batches(benchmark):
+        items = _Items(block)
         vocabulary = items.vocabulary
 
         def count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray = vocabulary) -> Iterator[pa.RecordBatch]:
@@ -145,8 +181,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``score`` (1 for a whole copy), ``first_word`` and ``end_word``
     (where the best match lies, in words of the text).  Documents without a match have no row.
-    NULL and empty texts match nothing; items of fewer than ``SEED_WORDS`` words, or of common words
-    only, are no evidence and are not searched for.
+    NULL and empty texts or items match nothing.  An item of fewer than ``SEED_WORDS`` words is found in
+    texts that hold nothing else: within other text, so few words are no evidence.  Each row is searched
+    by itself, so a repeated row gives its matches again, and of equally good matches the first counts.
     """
 
     def search(items: _Items):

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabwise.llm.leaks import leaked_items, without_leaks
+from tabwise.llm.leaks import GAP, LEAST_SCORE, MATCH, MISMATCH, align, leaked_items, without_leaks
 from tabwise.llm.pages import labelled_pages, main_text, read_blocks, train
 from tabwise.llm.quality import judged
 from tabwise.llm.suffix_tree import scored as likelihood
@@ -164,6 +164,64 @@ def test_leaks_are_found_with_edits(spark):
     assert leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def plain_alignment(item: list, passage: list) -> float:
+    """Smith-Waterman cell by cell."""
+    table = [[0.0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+    for i, a in enumerate(item, 1):
+        for j, b in enumerate(passage, 1):
+            pair = table[i - 1][j - 1] + (MATCH if a == b else MISMATCH)
+            table[i][j] = max(0, pair, table[i - 1][j] + GAP, table[i][j - 1] + GAP)
+    return max(map(max, table)) / len(item)
+
+
+def test_alignment_equals_a_plain_one():
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        item, passage = random.integers(0, 4, random.integers(1, 12)), random.integers(0, 4, random.integers(0, 25))
+        assert align(item, passage)[0] == plain_alignment(item.tolist(), passage.tolist())
+
+
+def test_leaks_equal_an_alignment_of_everything(spark):
+    """Made-up items, some of common words only, and edited copies of them among common words."""
+    random = np.random.default_rng(6)
+    common = ["the", "of", "and", "in", "to", "is"]
+    rare = [f"term{i}" for i in range(400)]
+    items = [random.choice(rare if k % 3 else common, random.integers(12, 40)).tolist() for k in range(24)]
+    rows = []
+    for doc in range(120):
+        copy = list(items[doc % 24])
+        for _ in range(doc // 24 * 2):  # no edits at first, then up to eight
+            at = int(random.integers(len(copy)))
+            copy[at : at + 1] = [[], ["changed"], [copy[at], "added"]][int(random.integers(3))]
+        around = random.choice(["some", "plain", "words", "stand", "here"], 30).tolist()
+        rows.append((doc, " ".join(around[:15] + copy + around[15:])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    expected = {}
+    for doc, text in rows:
+        words = text.split()
+        grams = {tuple(words[i : i + 4]) for i in range(len(words))}
+        for k, item in enumerate(items):
+            if any(tuple(item[i : i + 4]) in grams for i in range(len(item) - 3)):
+                score = plain_alignment(item, words)
+                if score >= LEAST_SCORE:
+                    expected[doc, k] = score
+    found = {(r.doc_id, r.item_id): r.score for r in leaked_items(documents, benchmark).collect()}
+    assert len(expected) > 90 and found == expected
+    # the same documents within a corpus a thousand times as large
+    more = spark.range(1000, 41_000).selectExpr("id doc_id", "repeat('the of and in to is other text ', 15) text")
+    again = {(r.doc_id, r.item_id): r.score for r in leaked_items(documents.union(more), benchmark).where("doc_id < 1000").collect()}
+    assert again == expected
+
+
+def test_short_items_are_found_alone(spark):
+    rows = [(1, "What is it?"), (2, "what is it"), (3, "Say what is it now"), (4, "what is"), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is it?"), (2, ""), (3, "?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.score) for r in leaked_items(documents, benchmark).collect()} == {(1, 1, 1.0), (2, 1, 1.0)}
+    assert leaked_items(documents.limit(0), benchmark).count() == 0
+
+
 def test_likelihood_scores_each_row_by_itself(spark):
     """Rows without an id, with the same id and other texts, and copies."""
     rows = [(1, "a b c", False), (1, "a b", False), (None, "a b c", False), (None, "a b c", True), (2, None, None), (2, None, None)]
