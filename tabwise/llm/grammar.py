@@ -2,10 +2,11 @@
 
 Documents lie in ascending ``doc_id`` order, cut into shards.  Each shard is one row of a Parquet
 table and has its own grammar (Re-Pair): pairs of neighbouring ids that occur often are replaced
-by a new id, again and again, until few replacements are left.  A pair never reaches over the end
-of a document, so a document is decoded from its own part of the sequence alone.
+by a new id, again and again, until no pair occurs ``LEAST_PAIRS`` times.  A pair never reaches over
+the end of a document, so a document is decoded from its own part of the sequence alone.
 
-Columns of a shard: ``part`` and ``block`` (its place in the order), ``n_ids``, ``vocabulary``
+Columns of a shard: ``part`` and ``block`` (its place in the order), ``first_doc`` and ``last_doc``
+(the least and greatest id in it), ``n_ids``, ``vocabulary``
 (the first id that stands for a pair), and as bytes
 ``doc_ids`` (int64), ``offsets`` (int64: where each document starts in the sequence, and its end),
 ``lengths`` (int64: ids of each document), ``rules`` (uint32: the two ids that each new id stands
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,53 +31,77 @@ from pyspark.sql import functions as F
 from tabwise.llm.tokens import encoder
 
 SHARD_IDS = 2_000_000
-PAIR_SLOTS = 1 << 20
+#: a table of slots that stays in a processor's cache
+SLOT_BITS = 18
 LEAST_PAIRS = 8
-LEAST_GAIN = 0.03
+#: stands for a NULL id
+NO_ID = -(2**63)
 
 SHARD_SCHEMA = (
-    "part int, block int, n_ids long, vocabulary long, doc_ids binary, offsets binary, lengths binary, rules binary, "
+    "part int, block int, first_doc long, last_doc long, n_ids long, vocabulary long, doc_ids binary, offsets binary, lengths binary, rules binary, "
     "rounds binary, expanded binary, sequence binary"
 )
 
 
 def compress(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Replace frequent pairs in ``ids`` until a round saves less than ``LEAST_GAIN`` of it.
+    """Replace pairs in ``ids`` until none occurs ``LEAST_PAIRS`` times.
 
     ``last`` marks the last id of each document; new ids start at ``first_rule``.  Each round
     counts pairs in a table of slots, one pair to a slot, and replaces a pair wherever it is more
-    frequent than the pairs that overlap it.  Returns the sequence, its ``last`` marks and the
-    rules of each round as arrays of two columns.
+    frequent than the pairs that overlap it.  A pair that is rare stays so, and only places next to
+    a new id are looked at again.  Returns the sequence, its ``last`` marks and the rules of each
+    round as arrays of two columns.
     """
+    ids, last, size = ids.copy(), last.copy(), len(ids)
+    after, before = np.arange(1, size + 1, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    gone, owner, names = np.zeros(size, bool), np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.uint32)
     rounds: list[np.ndarray] = []
-    while len(ids) > 1:
-        pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
-        owner = np.zeros(PAIR_SLOTS, np.uint64)
+    places = np.flatnonzero(~last[:-1]).astype(np.int32)
+    while len(places):
+        pairs = ids[places].astype(np.uint64) << np.uint64(32) | ids[after[places]]
+        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
         owner[slots] = pairs
-        fits = (owner[slots] == pairs) & ~last[:-1]
-        counts = np.bincount(slots[fits], minlength=PAIR_SLOTS)
+        fits = owner[slots] == pairs
+        counts = np.bincount(slots[fits], minlength=1 << SLOT_BITS)
         counts[counts < LEAST_PAIRS] = 0
-        weight = np.zeros(len(ids) + 1, np.int32)
-        weight[1:-1] = np.where(fits, counts[slots], 0)
-        chosen = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        if len(chosen) < LEAST_GAIN * len(ids):
-            break
-        used = np.zeros(PAIR_SLOTS, bool)
-        used[slots[chosen]] = True
-        made = np.flatnonzero(used)
-        names = np.zeros(PAIR_SLOTS, np.uint32)
-        names[made] = np.arange(first_rule, first_rule + len(made), dtype=np.uint32)
-        rounds.append(np.stack([owner[made] >> np.uint64(32), owner[made] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        first_rule += len(made)
-        ids = ids.copy()
-        ids[chosen] = names[slots[chosen]]
-        stays = np.ones(len(ids), bool)
-        stays[chosen + 1] = False
-        last = last.copy()
-        last[chosen] = last[chosen + 1]
-        ids, last = ids[stays], last[stays]
-    return ids, last, rounds
+        weight = np.where(fits, counts[slots], 0)
+        waits = ~fits | (weight > 0)
+        # equally frequent pairs go by their slot; only a pair that overlaps itself (a a a) ties
+        weight = np.where(weight > 0, weight << SLOT_BITS | slots, 0)
+        chosen = _peaks(weight, after[places[:-1]] == places[1:])
+        active = np.zeros(size, bool)
+        active[places[waits]] = True
+        if len(chosen):
+            made = np.unique(slots[chosen])
+            names[made] = np.arange(first_rule, first_rule + len(made), dtype=np.uint32)
+            rounds.append(np.stack([owner[made] >> np.uint64(32), owner[made] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+            first_rule += len(made)
+            left = places[chosen]
+            right = after[left]
+            ids[left], last[left], after[left] = names[slots[chosen]], last[right], after[right]
+            before[after[right]] = left
+            gone[right] = True
+            active[left] = True
+            active[before[left[before[left] >= 0]]] = True
+            active &= ~(gone | last)
+        places = np.flatnonzero(active).astype(np.int32)
+    return ids[~gone], last[~gone], rounds
+
+
+def _peaks(weight: np.ndarray, touches: np.ndarray) -> np.ndarray:
+    """Places heavier than both neighbours, and every second place of a run of equal ones that is.
+
+    ``touches`` tells whether each place but the first follows directly on the one before it.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], ~touches | (weight[1:] != weight[:-1])]))
+    level = weight[starts]
+    meets = touches[starts[1:] - 1]
+    high = level > 0
+    high[1:] &= ~meets | (level[1:] > level[:-1])
+    high[:-1] &= ~meets | (level[:-1] > level[1:])
+    halves = (np.diff(starts, append=len(weight))[high] + 1) // 2
+    steps = np.arange(halves.sum()) - np.repeat(np.cumsum(halves) - halves, halves)
+    return np.repeat(starts[high], halves) + 2 * steps
 
 
 class Grammar:
@@ -102,6 +129,16 @@ class Grammar:
         return self.flat[shift + np.arange(len(shift))]
 
 
+def expand_part(sequence: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """Token ids of a part of a sequence, by expanding only the rules that occur in it."""
+    while (pairs := sequence >= first_rule).any():
+        wide = np.repeat(sequence, 1 + pairs)
+        at = np.flatnonzero(pairs) + np.arange(pairs.sum())
+        wide[at], wide[at + 1] = rules[sequence[pairs] - first_rule].T
+        sequence = wide
+    return sequence
+
+
 def _shard(part: int, block: int, docs: list[int], texts: list[bytes], vocabulary: int) -> dict:
     ids = np.frombuffer(b"".join(texts), "<u4")
     lengths = np.array([len(x) // 4 for x in texts], np.int64)
@@ -111,13 +148,15 @@ def _shard(part: int, block: int, docs: list[int], texts: list[bytes], vocabular
     rules = np.concatenate([*rounds, np.zeros((0, 2), np.uint32)])
     sizes = np.array([len(x) for x in rounds], np.int64)
     grammar = Grammar(rules, sizes, vocabulary)
+    docs = [NO_ID if x is None else x for x in docs]
     return {
         "part": part,
         "block": block,
+        "first_doc": docs[0],
+        "last_doc": docs[-1],
         "n_ids": len(ids),
         "vocabulary": vocabulary,
-        # a NULL id is kept as the least number
-        "doc_ids": np.array([-(2**63) if x is None else x for x in docs], np.int64).tobytes(),
+        "doc_ids": np.array(docs, np.int64).tobytes(),
         "offsets": np.concatenate([[0], np.flatnonzero(last) + 1]).astype(np.int64).tobytes(),
         "lengths": lengths.tobytes(),
         "rules": rules.tobytes(),
@@ -182,7 +221,7 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                 docs = np.frombuffer(row["doc_ids"], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(docs, mask=docs == -(2**63)),
+                        pa.array(docs, mask=docs == NO_ID),
                         pa.array(ends[:-1] + row["before"]),
                         pa.array(np.diff(ends)),
                         pa.array([zlib.crc32(view[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64()),
@@ -197,3 +236,27 @@ def read_token_files(shards: DataFrame) -> DataFrame:
         .select("sequence", "offsets", "rules", "rounds", "vocabulary", "doc_ids", "before")
         .mapInArrow(decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
     )
+
+
+def read_documents(shards: DataFrame, doc_ids: list[int]) -> DataFrame:
+    """Token ids of the named documents: ``doc_id`` and ``ids``, a row for each row that was written.
+
+    Only shards whose range of ids holds a named document are read, and in them only the
+    parts of the sequence that belong to one are expanded.  Unknown ids give no row.
+    """
+    wanted = np.unique(np.array(doc_ids, np.int64))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                docs, offsets = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["offsets"], np.int64)
+                sequence, rules = np.frombuffer(row["sequence"], "<u4"), np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
+                for k in np.flatnonzero(np.isin(docs, wanted)).tolist():
+                    ids = expand_part(sequence[offsets[k] : offsets[k + 1]], rules, row["vocabulary"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(docs[k : k + 1]), pa.array([ids.astype(np.int32)], pa.list_(pa.int32()))], ["doc_id", "ids"]
+                    )
+
+    holds = reduce(or_, (F.lit(x).between(F.col("first_doc"), F.col("last_doc")) for x in wanted.tolist()), F.lit(False))
+    columns = ("doc_ids", "offsets", "sequence", "rules", "vocabulary")
+    return shards.where(holds).select(*columns).mapInArrow(decode, "doc_id long, ids array<int>")

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tabwise.llm.bpe import BpeCodec, encoded_documents
-from tabwise.llm.grammar import Grammar, compress, read_token_files, write_token_files
+from tabwise.llm.grammar import LEAST_PAIRS, Grammar, compress, expand_part, read_documents, read_token_files, write_token_files
 from tabwise.llm.tokens import length_histogram
 from tabwise.runtime import fresh_folder
 
@@ -50,6 +50,19 @@ def test_token_files_give_every_document_back(spark, table, path):
         ids = np.array([*library.encode(row.text or "", add_special_tokens=False).ids, 2], "<u4")
         assert found[row.doc_id] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+    some = {r.doc_id: r.text for r in table.orderBy("doc_id").collect()[::40]} | {10_000_000 + i: x for i, x in enumerate(ODD)}
+    single = {r.doc_id: r.ids for r in read_documents(spark.read.parquet(folder), [*some, -5]).collect()}
+    assert single == {k: [*library.encode(x or "", add_special_tokens=False).ids, 2] for k, x in some.items()}
+    assert read_documents(spark.read.parquet(folder), []).count() == 0
+
+
+def test_token_files_of_repeated_rows_and_an_empty_table(spark, path):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
+    for table, sizes in ((rows, [(None, 0, 2), (1, 2, 3), (1, 5, 3)]), (rows.limit(0), [])):
+        folder = fresh_folder(spark, "test-token-files")
+        write_token_files(table, folder, path, 2, 3)
+        found = read_token_files(spark.read.parquet(folder)).orderBy("start").collect()
+        assert [(r.doc_id, r.start, r.n_tokens) for r in found] == sizes
 
 
 def test_grammar_expands_parts_of_a_sequence():
@@ -61,6 +74,23 @@ def test_grammar_expands_parts_of_a_sequence():
     assert (grammar.expand(sequence) == ids).all()
     cuts = np.flatnonzero(ends) + 1
     assert (grammar.expand(sequence[cuts[3] : cuts[4]]) == ids[:6]).all()
+    assert (expand_part(sequence[cuts[3] : cuts[4]], np.concatenate(rounds), 10) == ids[:6]).all()
+
+
+def test_no_frequent_pair_is_left():
+    random = np.random.default_rng(3)
+    phrases = [random.integers(3, 60, n) for n in (2, 5, 40, 300)]
+    parts = [phrases[k] if k < 4 else random.integers(3, 60, 3) for k in random.integers(0, 8, 4000)]
+    for ids in (np.concatenate(parts), np.full(5000, 7), np.zeros(0, int), np.array([4])):
+        ids = ids.astype(np.uint32)
+        last = np.arange(1, len(ids) + 1) % 1000 == 0
+        last[-1:] = True
+        sequence, ends, rounds = compress(ids, last, 100)
+        grammar = Grammar(np.concatenate([*rounds, np.zeros((0, 2), np.uint32)]), np.array([len(x) for x in rounds], int), 100)
+        assert (grammar.expand(sequence) == ids).all() and ends.sum() == last.sum()
+        inside = ~ends[:-1]
+        _, counts = np.unique(np.stack([sequence[:-1][inside], sequence[1:][inside]]), axis=1, return_counts=True)
+        assert (counts < LEAST_PAIRS).all()
 
 
 def test_histogram_answers_every_limit(table, path):
