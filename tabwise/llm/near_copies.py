@@ -8,8 +8,12 @@ shared shingles go on.
    and the prefixes follow from it.
 2. Members with the same prefix and size form a group, and groups that share a prefix shingle come
    into one block.
-3. Blocks are expanded to their members and every pair in them is verified, in parts of bounded
-   size.  A part gives back links that connect what it found similar, not every pair.
+3. Blocks are expanded to their members and verified in parts of bounded size.  A part gives back
+   links that connect what it found similar, not every pair.  In a block of several parts, each part
+   is first compared with a few hubs, members with few shingles of their own.  That joins most copies
+   of one text, and pairs that are joined already need no comparison.
+4. What the hubs left apart is compared with the rest of its block, unless sizes and shared shingles
+   rule out every partner.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwise.llm.components import components
@@ -33,6 +37,8 @@ PERCENT = 80
 TASK_BYTES = 8 << 20
 #: members compared with each other at once
 PART_MEMBERS = 512
+#: members of a large block that all others are compared with first
+HUBS = 128
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -179,6 +185,52 @@ def _verify(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[found], "b": labels[found]})
 
 
+def _with_hubs(blocked: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members dealt to the parts of their block, with the hubs of a large block in each of its parts."""
+    dealt = blocked.join(parts, "block").withColumn("i", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    # any of the members with the fewest shingles of their own, so that every text with many copies has hubs
+    own_share = F.floor(20 * (F.col("size") - F.col("met")) / F.col("size"))
+    order = Window.partitionBy("block").orderBy(own_share, F.xxhash64("id"), "id")
+    ranked = dealt.where("parts > 1").select("block", "id", "size", "met").withColumn("place", F.row_number().over(order))
+    hubs = ranked.where(F.col("place") <= HUBS).select("id", F.lit(True).alias("hub"))
+    everywhere = F.when(F.col("hub"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("i"))
+    return dealt.join(hubs, "id", "left").withColumn("i", F.explode(everywhere)).select("id", "size", "shingles", "block", "i")
+
+
+def _left_apart(members: DataFrame) -> DataFrame:
+    """Members that may still link to another class of their block, dealt to pairs of parts.
+
+    ``members`` needs ``id``, ``size``, ``shingles``, ``met``, ``block`` and ``class``.  Members of the largest
+    class of a block are compared with the others only, not with each other.
+    """
+    classes = members.groupBy("block", "class").agg(F.count("*").alias("n"))
+    main = classes.groupBy("block").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
+    apart = members.join(main.where("classes > 1"), "block").withColumn("rest", F.col("class") != F.col("main"))
+    # sets of sizes a and b are similar only if a + b is at most this for the shingles that either can share
+    reach = F.floor((100 + PERCENT) * F.col("met") / PERCENT) - F.col("size")
+    apart = apart.withColumn("reach", reach)
+    sizes = apart.groupBy("block", F.col("size").alias("other_size")).agg(
+        F.max("reach").alias("other_reach"), F.min("class").alias("low"), F.max("class").alias("high"), F.max("rest").alias("any_rest")
+    )
+    fits = (
+        (apart["block"] == sizes["block"]) & (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
+        & ((F.col("low") != F.col("class")) | (F.col("high") != F.col("class"))) & (F.col("rest") | F.col("any_rest"))
+    )
+    apart = apart.join(sizes, fits, "left_semi")
+    share = [F.ceil(F.count(F.when(rows, 1)) / PART_MEMBERS).cast("int") for rows in (F.col("rest"), ~F.col("rest"))]
+    parts = apart.groupBy("block").agg(share[0].alias("rest_parts"), share[1].alias("main_parts")).where("rest_parts > 0")
+    place = F.xxhash64("id")
+    own = F.when(F.col("rest"), F.pmod(place, F.col("rest_parts"))).otherwise(F.col("rest_parts") + F.pmod(place, F.col("main_parts")))
+    last = F.col("rest_parts") + F.when(F.col("rest"), F.col("main_parts")).otherwise(0) - 1
+    return (
+        apart.join(parts, "block")
+        .withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .where("own != other or rest_parts + main_parts = 1")
+        .select("id", "size", "shingles", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+
 def near_copies(documents: DataFrame) -> DataFrame:
     """The group of near copies of every document.
 
@@ -221,19 +273,20 @@ def near_copies(documents: DataFrame) -> DataFrame:
     )
     # groups of several members form a block even when no other group meets them
     grouped = members.join(groups, ["size", "prefix"]).select("id", "size", "shingles", "group")
-    blocked = grouped.join(components(links).withColumnRenamed("node", "group"), "group", "left").withColumn(
-        "block", F.coalesce("component", "group")
+    blocked = stored(
+        grouped.join(components(links).withColumnRenamed("node", "group"), "group", "left").select(
+            "id", "size", "shingles", F.expr("length(shingles) / 8").cast("long").alias("met"), F.coalesce("component", "group").alias("block")
+        )
     )
     parts = blocked.groupBy("block").agg(F.ceil(F.count("*") / PART_MEMBERS).cast("int").alias("parts"), F.count("*").alias("n"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    pairs = (
-        blocked.join(parts.where("n > 1"), "block")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where("parts = 1 or own != other")
-        .select("id", "size", "shingles", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    found = components(pairs.groupBy("block", "i", "j").applyInArrow(_verify, "a long, b long"))
+    parts = stored(parts.where("n > 1").select("block", "parts"))
+    found = components(_with_hubs(blocked, parts).groupBy("block", "i").applyInArrow(_verify, "a long, b long"))
+    large = parts.where("parts > 1")
+    if not large.isEmpty():
+        known = found.withColumnRenamed("node", "id")
+        members = blocked.join(large, "block").join(known, "id", "left").withColumn("class", F.coalesce("component", "id"))
+        more = _left_apart(members).groupBy("block", "i", "j").applyInArrow(_verify, "a long, b long")
+        found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     classes = equal.join(found.withColumnRenamed("node", "member"), "member", "left").select(
         *marks, F.coalesce("component", "member").alias("class")
     )

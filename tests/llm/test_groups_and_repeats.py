@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tabwise.llm import near_copies as near_copies_module
 from tabwise.llm.components import components
 from tabwise.llm.near_copies import near_copies
 from tabwise.llm.repeats import repeated_bytes, without_repeats
@@ -47,6 +48,33 @@ def test_near_copies_equal_all_pairs(spark, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), label[d]) for d in sets}
 
 
+def test_near_copies_of_large_blocks_equal_all_pairs(spark, texts, monkeypatch):
+    documents = spark.createDataFrame(texts, SCHEMA)
+    whole = sorted(near_copies(documents).collect())
+    monkeypatch.setattr(near_copies_module, "PART_MEMBERS", 7)
+    monkeypatch.setattr(near_copies_module, "HUBS", 2, raising=False)
+    assert sorted(near_copies(documents).collect()) == whole
+
+
+def test_many_copies_of_one_text_are_compared_with_few(spark, tmp_path, monkeypatch):
+    # made-up copies of one text, each with one word of its own
+    words = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join([*words[: i % 190], f"own{i}", *words[i % 190 + 1 :]])) for i in range(240)]
+    log, verify = tmp_path / "compared", near_copies_module._verify
+
+    def counted(table):
+        with open(log, "a") as file:
+            file.write(f"{table.num_rows}\n")
+        return verify(table)
+
+    monkeypatch.setattr(near_copies_module, "_verify", counted)
+    monkeypatch.setattr(near_copies_module, "PART_MEMBERS", 16)
+    monkeypatch.setattr(near_copies_module, "HUBS", 4, raising=False)
+    found = near_copies(spark.createDataFrame(copies, SCHEMA)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(map(int, log.read_text().split())) <= 2 * len(copies)
+
+
 def test_repeated_bytes_equal_a_search_of_all_strings(spark, texts):
     seen, expected = set(), {}
     for doc, text in texts:
