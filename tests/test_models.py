@@ -220,3 +220,13 @@ def test_survival_follows_from_name_words(spark, mid_dir):
     assert all(0 <= r.probability <= 1 for r in rows)
     known = [r for r in rows if r.survived is not None]
     assert sum(r.prediction == r.survived for r in known) >= 0.75 * len(known)
+
+
+def test_models_with_many_passes_get_few_partitions(spark, small_dir):
+    from tabwise.operators.models import ROWS_PER_TASK, for_many_passes
+
+    rows = age_models.age_rows(spark, small_dir).repartition(40)
+    cores = spark.sparkContext.defaultParallelism
+    assert for_many_passes(rows, ROWS_PER_TASK).rdd.getNumPartitions() == 1
+    assert for_many_passes(rows, 1000 * ROWS_PER_TASK).rdd.getNumPartitions() == min(40, cores)
+    assert for_many_passes(rows, 1).count() == rows.count()
