@@ -230,3 +230,14 @@ def test_models_with_many_passes_get_few_partitions(spark, small_dir):
     assert for_many_passes(rows, ROWS_PER_TASK).rdd.getNumPartitions() == 1
     assert for_many_passes(rows, 1000 * ROWS_PER_TASK).rdd.getNumPartitions() == min(40, cores)
     assert for_many_passes(rows, 1).count() == rows.count()
+
+
+def test_converged_fits_stand_for_higher_limits(spark, small_dir, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: fits.append(self.getMaxIter()) or fit(self, rows))
+    rows = subscription.subscription_logistic_tuned(spark, small_dir).collect()
+    assert len(rows) == 9 and len(fits) < 3 * 9
+    for limit in (10, 50):
+        assert fits.count(limit) > 0
