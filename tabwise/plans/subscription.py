@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabwise.functions.dates import DEFAULT_AS_OF
 from tabwise.operators.evaluate import exact_auc, outcome_table, roc_curve
 from tabwise.operators.features import OrderedIndexes
-from tabwise.operators.models import Tuned, cross_validate, fit_pipeline, grid, grid_scores
+from tabwise.operators.models import Tuned, cross_validate, fit_pipeline, grid, grid_scores, persisted
 from tabwise.operators.split import fold_of, split_side
 from tabwise.plans.bank import contacts
 from tabwise.plans.birthdates import with_age
@@ -132,13 +132,14 @@ def write_model_scores(spark: SparkSession, data_dir: str, folder: str) -> None:
     """
     rows = subscription_rows(spark, data_dir)
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-    models = {
-        "logistic": fit_pipeline(feature_stages() + [logistic_model()], train),
-        "logistic_tuned": _tuned_logistic(logistic_model(), train).best_model,
-        "forest": fit_pipeline(feature_stages() + [OrderedIndexes(inputCol="features"), forest_model()], train),
-    }
-    for name, model in models.items():
-        _predictions(model, test).write.parquet(f"{folder}/model={name}")
+    with persisted(train), persisted(test):  # all models use the same clients
+        models = {
+            "logistic": fit_pipeline(feature_stages() + [logistic_model()], train),
+            "logistic_tuned": _tuned_logistic(logistic_model(), train).best_model,
+            "forest": fit_pipeline(feature_stages() + [OrderedIndexes(inputCol="features"), forest_model()], train),
+        }
+        for name, model in models.items():
+            _predictions(model, test).write.parquet(f"{folder}/model={name}")
 
 
 def subscription_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,3 +241,14 @@ def test_converged_fits_stand_for_higher_limits(spark, small_dir, monkeypatch):
     assert len(rows) == 9 and len(fits) < 3 * 9
     for limit in (10, 50):
         assert fits.count(limit) > 0
+
+
+def test_a_table_kept_for_several_models_stays_kept_after_the_first(spark):
+    from tabwise.operators.models import persisted
+
+    rows = spark.range(10).withColumnRenamed("id", "client")
+    with persisted(rows):
+        with persisted(rows):
+            pass
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
