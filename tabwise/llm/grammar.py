@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tabwise.llm.tokens import encoder
+from tabwise.llm.tokens import encoder, text_blocks
 
 SHARD_IDS = 2_000_000
 #: a table of slots that stays in a processor's cache
 SLOT_BITS = 18
+#: a wider one, where few pairs share a slot
+WIDE_BITS = 21
 LEAST_PAIRS = 8
 #: stands for a NULL id
 NO_ID = -(2**63)
@@ -49,7 +51,8 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.nda
     ``last`` marks the last id of each document; new ids start at ``first_rule``.  Each round
     counts pairs in a table of slots, one pair to a slot, and replaces a pair wherever it is more
     frequent than the pairs that overlap it.  A pair that is rare stays so, and only places next to
-    a new id are looked at again.  Returns the sequence, its ``last`` marks and the rules of each
+    a new id are looked at again; while they are many, a count in wider slots first drops most rare
+    pairs, which would only stand in the way of others.  Returns the sequence, its ``last`` marks and the rules of each
     round as arrays of two columns.
     """
     ids, last, size = ids.copy(), last.copy(), len(ids)
@@ -59,7 +62,12 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int) -> tuple[np.nda
     places = np.flatnonzero(~last[:-1]).astype(np.int32)
     while len(places):
         pairs = ids[places].astype(np.uint64) << np.uint64(32) | ids[after[places]]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        spread = pairs * np.uint64(0x9E3779B97F4A7C15)
+        if len(places) > 1 << SLOT_BITS:
+            wide = (spread >> np.uint64(64 - WIDE_BITS)).view(np.int64)
+            often = (np.bincount(wide, minlength=1 << WIDE_BITS) >= LEAST_PAIRS)[wide]
+            places, pairs, spread = places[often], pairs[often], spread[often]
+        slots = (spread >> np.uint64(64 - SLOT_BITS)).view(np.int64)
         owner[slots] = pairs
         fits = owner[slots] == pairs
         counts = np.bincount(slots[fits], minlength=1 << SLOT_BITS)
@@ -139,9 +147,7 @@ def expand_part(sequence: np.ndarray, rules: np.ndarray, first_rule: int) -> np.
     return sequence
 
 
-def _shard(part: int, block: int, docs: list[int], texts: list[bytes], vocabulary: int) -> dict:
-    ids = np.frombuffer(b"".join(texts), "<u4")
-    lengths = np.array([len(x) // 4 for x in texts], np.int64)
+def _shard(part: int, block: int, docs: list[int | None], ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> dict:
     last = np.zeros(len(ids), bool)
     last[np.cumsum(lengths) - 1] = True
     sequence, last, rounds = compress(ids, last, vocabulary)
@@ -174,19 +180,21 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        words, part, block = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         vocabulary = max(words.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
-        part, block, docs, texts, total = TaskContext.get().partitionId(), 0, [], [], 0
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                docs.append(doc)
-                texts.append(words.encode(text) + end)
-                total += len(texts[-1]) // 4
-                if total >= SHARD_IDS:
-                    yield pa.RecordBatch.from_pylist([_shard(part, block, docs, texts, vocabulary)])
-                    block, docs, texts, total = block + 1, [], [], 0
+        docs, ids, lengths = [], np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        for batch in text_blocks(batches, 1):
+            more, sizes = words.encode(batch.column(1))
+            docs += batch.column(0).to_pylist()
+            ids = np.concatenate([ids, np.insert(more, np.cumsum(sizes), end_id)])
+            lengths = np.concatenate([lengths, sizes + 1])
+            while len(ids) >= SHARD_IDS:
+                ends = np.cumsum(lengths)
+                n = int(np.searchsorted(ends, SHARD_IDS)) + 1
+                yield pa.RecordBatch.from_pylist([_shard(part, block, docs[:n], ids[: ends[n - 1]], lengths[:n], vocabulary)])
+                block, docs, ids, lengths = block + 1, docs[n:], ids[ends[n - 1] :], lengths[n:]
         if docs:
-            yield pa.RecordBatch.from_pylist([_shard(part, block, docs, texts, vocabulary)])
+            yield pa.RecordBatch.from_pylist([_shard(part, block, docs, ids, lengths, vocabulary)])
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shards(batches):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -15,14 +17,25 @@ from tokenizers import Tokenizer
 
 from tabwise.llm import memory
 
-CACHED_WORDS = 1_200_000
+CACHED_PARTS = 1_000_000
+#: bytes of text that are encoded together
+BLOCK_BYTES = 8 << 20
+#: letters that fold case alone, whatever their neighbours, and then ASCII marks; an apostrophe can belong to letters
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]*)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
+
+
+def _spans(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The spans of ``values`` with these starts and sizes, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
 class WordEncoder:
-    """Ids of texts, encoding each distinct word once while it stays among the kept words.
+    """Ids of texts, encoding each distinct word once while it stays among the kept ones.
 
-    Fits tokenizers that never join symbols across white space and drop it.  Ids come as the
-    bytes of unsigned 32-bit little-endian numbers.
+    Fits tokenizers that never join symbols across white space and drop it.  Where they also fold
+    case and keep letters apart from marks, the letters of a word are encoded once for all its
+    spellings: ``House``, ``house,`` and ``house.`` share them.
     """
 
     def __init__(self, path: str):
@@ -30,24 +43,72 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.zeros(len(words) + 1, np.int64)
-        np.cumsum([len(x) + 1 for x in words], out=starts[1:])
-        at = np.array([a for a, _ in found.offsets], np.int64)
-        ids, cuts = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(at, starts)).tolist()
-        self.known.update(zip(words, [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
-
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        if missing := list(set(words).difference(self.known)):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                missing = list(set(words))
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        ids = self.tokenizer.get_vocab(with_added_tokens=True)
+        #: whether each id ends a part of a word
+        self.closes = np.zeros(max(ids.values()) + 1, bool)
+        self.closes[[i for token, i in ids.items() if suffix and token.endswith(suffix)]] = True
+        together, apart = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("House.,", "house .,"))
+        self.has_parts = bool(suffix) and together == apart
+        #: ids of letters, marks and other whole words, as the bytes of unsigned 32-bit little-endian numbers
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, parts: list[str]) -> None:
+        """Keep the ids of ``parts``, none of which is empty."""
+        plain = [x for x in parts if re.match(_PLAIN, x)] if self.has_parts else []
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(plain):  # else the tokenizer cuts one of them further
+                self._keep(plain, ids, np.concatenate([[0], ends]))
+                parts = [x for x in parts if x not in self.known]
+        if parts:
+            found = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
+            starts = np.concatenate([[0], np.cumsum([len(x) + 1 for x in parts])])
+            at = np.array([a for a, _ in found.offsets], np.int64)
+            self._keep(parts, np.array(found.ids, "<u4"), np.searchsorted(at, starts))
+
+    def _keep(self, parts: list[str], ids: np.ndarray, cuts: np.ndarray) -> None:
+        data, cuts = ids.tobytes(), (4 * cuts).tolist()
+        self.known.update(zip(parts, [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
+
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each has."""
+        if self.has_parts:
+            cut = pc.extract_regex(words, _PLAIN)
+            letters, marks = (pc.struct_field(cut, x) for x in ("letters", "marks"))
+            words = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), marks.fill_null("")])
+        coded = words.dictionary_encode()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > CACHED_PARTS:
+            self.known = {"": b""}
+        if missing := [x for x in parts if x not in self.known]:
             self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
+        found = [self.known[x] for x in parts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        # a row for each word, with its parts in order
+        places = coded.indices.to_numpy().reshape(1 + self.has_parts, -1).T
+        ids = _spans(np.frombuffer(b"".join(found), "<u4"), (np.cumsum(sizes) - sizes)[places.ravel()], sizes[places.ravel()])
+        return ids, sizes[places].sum(1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has; NULL texts have none."""
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        spelled = words.flatten().dictionary_encode()
+        ids, sizes = self._ids_of(spelled.dictionary)
+        places = spelled.indices.to_numpy()
+        found = _spans(ids, (np.cumsum(sizes) - sizes)[places], sizes[places])
+        last = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+        return found, np.diff(np.concatenate([[0], np.cumsum(sizes[places])])[last])
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, in slices with about ``BLOCK_BYTES`` of text in ``column``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES, prepend=-1, append=-1)).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(a, b - a)
 
 
 @lru_cache(maxsize=1)
@@ -71,9 +132,8 @@ def length_histogram(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_path)
-        for batch in batches:
-            counts = [len(words.encode(x)) // 4 for x in batch.column(0).to_pylist()]
-            values, n = np.unique(np.array(counts, np.int64), return_counts=True)
+        for batch in text_blocks(batches, 0):
+            values, n = np.unique(words.encode(batch.column(0))[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n)], ["context_limit", "n"])
 
     histogram = (

@@ -6,12 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tabwise.llm.bpe import BpeCodec, encoded_documents
 from tabwise.llm.grammar import LEAST_PAIRS, Grammar, compress, expand_part, read_documents, read_token_files, write_token_files
-from tabwise.llm.tokens import length_histogram
+from tabwise.llm.tokens import WordEncoder, length_histogram
 from tabwise.runtime import fresh_folder
 
 ODD = [None, "", "  \n\n", "a<|endoftext|>b", "İstanbul ΑΣ é x\x1cy w's I'LL '''s 12345", "a\x85b c 🎉", "ab" * 2000, "the the the"]
@@ -41,6 +42,15 @@ def test_codec_equals_the_library(table, path):
         assert counts[row.doc_id] == (len(ids), ids)
 
 
+def test_letters_are_encoded_once_for_all_spellings_of_a_word(path):
+    texts = ["House house, HOUSE. (house", None, "Straße, straße ΑΣ. K. don't. 'sa ÿŸ! Привет, µm ×2 ªº! e\u0301. a\tb,\tC </w>", *ODD]
+    encoder, library = WordEncoder(path), Tokenizer.from_file(path)
+    ids, sizes = encoder.encode(pa.array(texts))
+    expected = [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert sizes.tolist() == [len(x) for x in expected] and ids.tolist() == sum(expected, [])
+    assert {x for x in encoder.known if "house" in x.lower()} == {"house", "(house"}
+
+
 def test_token_files_give_every_document_back(spark, table, path):
     folder = fresh_folder(spark, "test-token-files")
     write_token_files(table, folder, path, 2, 3)
