@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabwise.llm.memory import release
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
 from tabwise.llm.words import blocks, mix, words_of
-from tabwise.runtime import fresh_folder
+from tabwise.runtime import passing_tables, stored
 
 DEPTH = 3
 #: a context, and a token after a context, counts from so many occurrences on
@@ -150,12 +150,6 @@ def _sequence_counts(texts: DataFrame, size: int, parts: Filter) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(total, "sequence long, context long, shorter long, n long")
 
 
-def _stored(table: DataFrame, purpose: str) -> DataFrame:
-    folder = fresh_folder(table.sparkSession, purpose)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
-
-
 def _level(counts: DataFrame, known: DataFrame) -> DataFrame:
     """The tree's prediction of the last token of each sequence.
 
@@ -189,19 +183,21 @@ def _values(texts: DataFrame, tokens: DataFrame, total: int) -> DataFrame:
     parts = [tokens.select("sequence", "n", root.alias("value"), F.col("n").alias("times"))]
     known = tokens.where(F.col("n") >= LEAST_COUNT).select("sequence", "n", root.alias("chance"))
     none = F.lit(0).cast("long")
-    for size in range(2, DEPTH + 2):
-        counts = _stored(_sequence_counts(texts, size, Filter.of(known)), "sequence-counts")
-        known = _stored(_level(counts, known), "suffix-tree")
-        kept = known.where("rest is not null")
-        parts.append(kept.select("sequence", none.alias("n"), F.col("gain").alias("value"), F.col("n").alias("times")))
-        contexts = kept.groupBy("context").agg(F.first("rest").alias("value"))
-        parts.append(contexts.select(F.col("context").alias("sequence"), none.alias("n"), "value", none.alias("times")))
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionAll(part)
-    sums = [F.sum(x).alias(x) for x in ("n", "value")]
-    # sequences used only as contexts have no count here, so they always go through the shuffle
-    return _stored(every.groupBy("sequence").agg(*sums, F.max("times").alias("times")), "sequence-values")
+    with passing_tables(texts.sparkSession) as until_all:
+        for size in range(2, DEPTH + 2):
+            with passing_tables(texts.sparkSession) as until_next:
+                counts = until_next(_sequence_counts(texts, size, Filter.of(known)), "sequence-counts")
+                known = until_all(_level(counts, known), "suffix-tree")
+            kept = known.where("rest is not null")
+            parts.append(kept.select("sequence", none.alias("n"), F.col("gain").alias("value"), F.col("n").alias("times")))
+            contexts = kept.groupBy("context").agg(F.first("rest").alias("value"))
+            parts.append(contexts.select(F.col("context").alias("sequence"), none.alias("n"), "value", none.alias("times")))
+        every = parts[0]
+        for part in parts[1:]:
+            every = every.unionAll(part)
+        sums = [F.sum(x).alias(x) for x in ("n", "value")]
+        # sequences used only as contexts have no count here, so they always go through the shuffle
+        return stored(every.groupBy("sequence").agg(*sums, F.max("times").alias("times")), "sequence-values")
 
 
 def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -214,9 +210,10 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     NULL and empty texts have the end alone.
     """
     trained = documents.where(~F.coalesce(F.col(held_out), F.lit(False))).select("doc_id", "text")
-    singles = _stored(_token_counts(trained), "token-counts")
-    tokens, kinds = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    values = _values(trained, singles, tokens)
+    with passing_tables(documents.sparkSession) as until_then:
+        singles = until_then(_token_counts(trained), "token-counts")
+        tokens, kinds = singles.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        values = _values(trained, singles, tokens)
     longer = Filter.of(values.where("n = 0"))
     # at most the inverse of the share for each length
     often = values.where(F.col("times") >= COMMON_SHARE * tokens).toArrow()
@@ -224,7 +221,7 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     order = np.argsort(common)
     common, common_n, common_value = common[order], often["n"].to_numpy()[order], often["value"].to_numpy()[order]
     count = bucket_count(documents.sparkSession)
-    columns = ("docs", "asked", "own", "names", "sizes", "known", "base", "scores", "sequence", "times", "value")
+    columns = ("docs", "turns", "asked", "own", "names", "sizes", "known", "base", "scores", "sequence", "times", "value")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
@@ -246,10 +243,21 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
                 asked.append(key[~found])
                 askers.append(docs[text[~found]])
                 add(own, text[found], common_n[place[found]], common_value[place[found]])
-            asked = np.concatenate(asked)
-            yield filled(pack(buckets_of(asked, count), docs=np.concatenate(askers), asked=asked))
+            yield filled(requests(np.concatenate(asked), np.concatenate(askers)))
             yield filled(pack(np.full(n, docs[0] % count, np.int32), **own))
 
+    def requests(asked: np.ndarray, askers: np.ndarray) -> pa.RecordBatch:
+        """What each bucket is asked, by text: the number of a text is sent once, with how many requests it has."""
+        order = np.argsort(askers, kind="stable")
+        asked, askers = asked[order], askers[order]
+        buckets = buckets_of(asked, count)
+        order = np.argsort(buckets.astype(np.uint16 if count <= 65536 else np.int32), kind="stable")
+        asked, askers, buckets = asked[order], askers[order], buckets[order]
+        cuts = runs(buckets, askers)
+        first = cuts[:-1]
+        by_text = pack(buckets[first], docs=askers[first], turns=np.diff(cuts).astype(np.int32))
+        return by_text.append_column("asked", pack(buckets, asked=asked)["asked"])
+
     def add(sums: dict[str, np.ndarray], of: np.ndarray, times: np.ndarray, value: np.ndarray) -> None:
         size = len(sums["own"])
         sums["known"] += np.bincount(of, times > 0, size).astype(np.int64)
@@ -268,13 +276,13 @@ def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     def looked_up(table: pa.Table) -> pa.Table:
         release()
-        docs, asked, own, names, sizes, known, base, scores, sequence, times, value = unpack(
-            table, docs=np.int64, asked=np.uint64, own=np.int64, names=np.int64, sizes=np.int64, known=np.int64,
+        docs, turns, asked, own, names, sizes, known, base, scores, sequence, times, value = unpack(
+            table, docs=np.int64, turns=np.int32, asked=np.uint64, own=np.int64, names=np.int64, sizes=np.int64, known=np.int64,
             base=np.float64, scores=np.float64, sequence=np.uint64, times=np.int64, value=np.float64,
         )
         order = np.argsort(sequence)
         sequence, times, value = sequence[order], times[order], value[order]
-        distinct = np.unique(docs)
+        distinct, docs = np.unique(docs), np.repeat(docs, turns)
         n = len(distinct)
         sums = {"own": distinct, "names": np.full(n, NO_ID), "sizes": np.zeros(n, np.int64), "known": np.zeros(n, np.int64)}
         sums |= {"base": np.zeros(n), "scores": np.zeros(n)}

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +39,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/tabwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table``, computed once and read from a fresh folder."""
+    return _stored_in(fresh_folder(table.sparkSession, purpose), table)
+
+
+def _stored_in(folder: str, table: DataFrame) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored`, whose tables last until the block ends.
+
+    Then the folders that it made are removed, so nothing computed later may read them.
+    """
+    made: list[str] = []
+
+    def store(table: DataFrame, purpose: str) -> DataFrame:
+        made.append(fresh_folder(spark, purpose))
+        return _stored_in(made[-1], table)
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -15,6 +16,7 @@ from tabwise.llm.quality import judged
 from tabwise.llm.suffix_tree import scored as likelihood
 from tabwise.llm.toxicity import ToxicityModel, _logistic, fit_on_labels, word_codes
 from tabwise.llm.toxicity import scored as toxicity
+from tabwise.runtime import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -229,3 +231,14 @@ def test_likelihood_scores_each_row_by_itself(spark):
     found = sorted((r.doc_id or 0, r.n_tokens) for r in likelihood(table).collect())
     assert found == [(0, 4), (0, 4), (1, 3), (1, 4), (2, 1), (2, 1)]
     assert likelihood(table.limit(0)).count() == 0
+
+
+def test_likelihood_leaves_only_the_table_it_reads(spark):
+    def purposes():
+        return {x: set(os.listdir(f"{root}/{x}")) for x in os.listdir(root)} if os.path.exists(root) else {}
+
+    root = f"{checkpoint_root(spark).removeprefix('file:')}/tabwise"
+    before = purposes()
+    rows = spark.createDataFrame([(k, "one two three four " * 5, False) for k in range(9)], "doc_id long, text string, held_out boolean")
+    assert likelihood(rows).count() == 9
+    assert {x for x, folders in purposes().items() if folders - before.get(x, set())} == {"sequence-values"}
