@@ -28,7 +28,7 @@ PLACE_MASK = (1 << PLACE_BITS) - 1
 NO_MERGE = np.iinfo(np.int64).max
 #: leaves of the trees that merge in step
 LEAVES_AT_ONCE = 1 << 19
-CACHED_WORDS = 350_000
+CACHED_WORDS = 250_000
 #: documents encoded before their rows are given out
 ROWS_AT_ONCE = 256
 
@@ -54,6 +54,8 @@ class BpeCodec:
             self.symbols[:, ord(letter)] = self.ids[letter], self.ids.get(letter + self.suffix, -1)
         self.special = {x["content"]: x["id"] for x in rules["added_tokens"]}
         self.tokens = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
+        # one object for each id, however many words hold it
+        self.numbers = np.arange(max(self.tokens, default=0) + 1).astype(object)
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         library = Tokenizer.from_file(path)
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
@@ -120,7 +122,7 @@ class BpeCodec:
                 symbols[np.arange(len(some)), sizes] = self.symbols[1, codes[np.cumsum(sizes) - 1]]
                 symbols = self.merge(symbols)
                 there = symbols >= 0
-                ids, ends = symbols[there].tolist(), np.cumsum(there.sum(1)).tolist()
+                ids, ends = self.numbers[symbols[there]].tolist(), np.cumsum(there.sum(1)).tolist()
                 self.pieces.update(zip(some, [tuple(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)], strict=True))
 
     def encode(self, text: str) -> list[int]:
@@ -138,7 +140,9 @@ class BpeCodec:
 
     def encode_words(self, words: list[str]) -> list[Sequence[int]]:
         """Ids of each word, as :meth:`encode` gives them, with the cutting done for all at once."""
-        plain = [x for x in words if len(x.split()) == 1 and not any(y in x for y in self.special)]
+        together = " ".join(words)
+        special = [x for x in self.special if x in together]
+        plain = [x for x in words if len(x.split()) == 1 and not (special and any(y in x for y in special))]
         text = self.normalize(" ".join(plain))
         parts = text.split(" ")
         if len(parts) != len(plain) or not plain:
@@ -160,13 +164,37 @@ class BpeCodec:
         return self.joint([self.tokens[i] for i in ids if i in self.tokens])
 
 
+class KnownWords:
+    """Ids and decoded text of the words that this Python worker has met, up to a fixed number."""
+
+    def __init__(self, codec: BpeCodec):
+        self.codec = codec
+        #: decimal ids of each word, joined by spaces
+        self.ids: dict[str, str] = {}
+        #: text of the words that decode to another
+        self.texts: dict[str, str] = {}
+
+    def meet(self, words: set[str]) -> None:
+        """Encode and decode those of ``words`` that are not known."""
+        if len(self.ids) > CACHED_WORDS:
+            for cache in (self.ids, self.texts):
+                needed = {word: cache[word] for word in words.intersection(cache)}
+                cache.clear()
+                cache.update(needed)
+            self.codec.pieces.clear()
+        missing = list(words.difference(self.ids))
+        for word, ids in zip(missing, self.codec.encode_words(missing), strict=True):
+            self.ids[word] = " ".join(map(str, ids))
+            if (text := self.codec.decode(ids)) != word:
+                self.texts[word] = text
+
+
 @lru_cache(maxsize=1)
-def _codec(path: str) -> tuple[BpeCodec, dict[str, tuple[int, str, str]]]:
-    """The codec and, for each word that this Python worker has met, its ids and text."""
-    return BpeCodec(path), {}
+def _known_words(path: str) -> KnownWords:
+    return KnownWords(BpeCodec(path))
 
 
-memory.clears(_codec.cache_clear)
+memory.clears(_known_words.cache_clear)
 
 
 def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
@@ -185,24 +213,21 @@ def encoded_documents(documents: DataFrame, tokenizer_path: str, with_ids: bool
         return (text or "").replace("\n", " ").split(" ")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, known = _codec(tokenizer_path)
+        memory.release(keep=_known_words.cache_clear)
+        known = _known_words(tokenizer_path)
         slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
         for batch in slices:
             counts, ids_digests, text_digests, numbers = [], [], [], []
             texts = batch.column(1).to_pylist()
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                codec.pieces.clear()
-            missing = list(set().union(*map(split, texts)).difference(known))
-            for word, ids in zip(missing, codec.encode_words(missing), strict=True):
-                known[word] = (len(ids), " ".join(map(str, ids)), codec.decode(ids))
+            known.meet(set().union(*map(split, texts)))
             for text in texts:
-                found = [x for x in map(known.__getitem__, split(text)) if x[0]]
-                counts.append(sum([x[0] for x in found]))
-                ids_digests.append(hashlib.sha256(" ".join([x[1] for x in found]).encode()).hexdigest())
-                text_digests.append(hashlib.sha256(" ".join([x[2] for x in found]).encode()).hexdigest())
+                found = list(filter(known.ids.__getitem__, split(text)))
+                ids = " ".join(map(known.ids.__getitem__, found))
+                counts.append(ids.count(" ") + 1 if found else 0)
+                ids_digests.append(hashlib.sha256(ids.encode()).hexdigest())
+                text_digests.append(hashlib.sha256(" ".join(map(known.texts.get, found, found)).encode()).hexdigest())
                 if with_ids:
-                    numbers.append(np.array(" ".join([x[1] for x in found]).split(), np.int32))
+                    numbers.append(np.array(ids.split(), np.int32))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(numbers, pa.list_(pa.int32()))] * with_ids, names)
 

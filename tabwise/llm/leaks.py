@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwise.llm.memory import release
 from tabwise.llm.words import ROWS_AT_ONCE, blocks, joined, mix, running_hash, span_hashes, word_spans
 
 #: some 40,000 items of 50 words, which take about 70 MB in each task
@@ -158,6 +159,7 @@ def _item_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[_Items]
         vocabulary = items.vocabulary
 
         def count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray = vocabulary) -> Iterator[pa.RecordBatch]:
+            release()
             counts = np.zeros(len(vocabulary) + 1, np.int64)  # the last counts all words
             for _, texts in blocks(batches):
                 words, _ = _words(texts)
@@ -188,6 +190,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(items: _Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release()
             for ids, texts in blocks(batches):
                 if found := list(items.found(texts)):
                     text, item, score, start, end = zip(*found, strict=True)
@@ -217,6 +220,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def clean(items: _Items, place: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release()
             slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
             for batch in slices:
                 texts = [x or b"" for x in batch.column(place).cast(pa.binary()).to_pylist()]

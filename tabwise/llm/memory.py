@@ -20,10 +20,10 @@ def clears(cache: Callable[[], None]) -> None:
     _caches.append(cache)
 
 
-def release(caches: bool = True) -> None:
-    """Return unused memory to the machine, with ``caches`` also what other jobs kept in this worker."""
-    if caches:
-        for clear in _caches:
+def release(keep: Callable[[], None] | None = None) -> None:
+    """Return unused memory to the machine, with what other jobs kept in this worker; ``keep`` is not called."""
+    for clear in _caches:
+        if clear != keep:
             clear()
     pa.default_memory_pool().release_unused()
     if _trim:

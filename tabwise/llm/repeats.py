@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwise.llm.memory import release
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
-from tabwise.llm.words import blocks, joined, running_hash, span_hashes
+from tabwise.llm.words import ROWS_AT_ONCE, blocks, joined, running_hash, span_hashes
 from tabwise.runtime import fresh_folder
 
 LENGTH = 100
@@ -75,6 +76,7 @@ def _first_of_each(keys: list[np.ndarray], docs: np.ndarray, starts: np.ndarray)
 
 def _send_stretches(count: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         waiting, size = [], 0
         for ids, texts in blocks(batches):
             docs = np.array([NO_ID if x is None else x for x in ids], np.int64)
@@ -107,6 +109,7 @@ def _send_stretches(count: int):
 
 def _compare_stretches(count: int):
     def compare(table: pa.Table) -> pa.Table:
+        release()
         docs, starts, sizes, anchors, contents = unpack(
             table, docs=np.int64, starts=np.int32, sizes=np.int8, anchors=np.uint64, contents=np.uint64
         )
@@ -214,6 +217,7 @@ def repeated_starts(passages: list[bytes], docs: np.ndarray, starts: np.ndarray)
 
 def _compare_passages(table: pa.Table) -> pa.Table:
     """Compare passages with the same anchor, as many anchors at once as fit ``PASSAGES_AT_ONCE``."""
+    release()
     table = table.sort_by("anchor")
     found, begin = [], 0
     for end in runs(table["anchor"].to_numpy())[1:].tolist():
@@ -310,7 +314,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     place = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        release()
+        slices = (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for batch in slices:
             *columns, whole, parts = batch.columns
             texts = [
                 x if x is None or not (w or p) else _kept(x.encode(), _spans(w, p)).decode(errors="ignore")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabwise.llm.bpe import BpeCodec, encoded_documents
+from tabwise.llm.bpe import BpeCodec, KnownWords, encoded_documents
 from tabwise.llm.grammar import LEAST_PAIRS, Grammar, compress, expand_part, read_documents, read_token_files, write_token_files
 from tabwise.llm.tokens import WordEncoder, length_histogram
 from tabwise.runtime import fresh_folder
@@ -42,6 +43,19 @@ def test_codec_equals_the_library(table, path):
         assert counts[row.doc_id] == (len(ids), ids)
 
 
+def test_known_words_take_little_memory(path):
+    # made-up words, none of them twice, with one that all texts share
+    known = KnownWords(BpeCodec(path))
+    tracemalloc.start()
+    for k in range(0, 400_000, 20_000):
+        known.meet({"Shared,", *(f"{i * 7919:x}" for i in range(k, k + 20_000))})
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 110e6
+    assert known.texts["Shared,"] == known.codec.decode(known.codec.encode("Shared,"))
+    assert known.ids["Shared,"] == " ".join(map(str, known.codec.encode("Shared,")))
+
+
 def test_letters_are_encoded_once_for_all_spellings_of_a_word(path):
     texts = ["House house, HOUSE. (house", None, "Straße, straße ΑΣ. K. don't. 'sa ÿŸ! Привет, µm ×2 ªº! e\u0301. a\tb,\tC </w>", *ODD]
     encoder, library = WordEncoder(path), Tokenizer.from_file(path)
