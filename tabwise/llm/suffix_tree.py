@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabwise.llm.memory import release
 from tabwise.llm.packed import bucket_count, buckets_of, pack, runs, schema, unpack
 from tabwise.llm.words import blocks, mix, words_of
-from tabwise.runtime import passing_tables, stored
+from tabwise.runtime import passing_tables, shuffles_removed, stored
 
 DEPTH = 3
 #: a context, and a token after a context, counts from so many occurrences on
@@ -38,7 +38,7 @@ SMOOTHING = 5.0
 #: taken from the count of each known token for the unknown ones
 DISCOUNT = 0.5
 #: sequences with this share of all tokens are looked up in each task instead of in the shuffle
-COMMON_SHARE = 2e-6
+COMMON_SHARE = 1e-6
 
 COUNT_BLOCK = 3 << 20
 #: sequences that a task looks up together
@@ -47,6 +47,7 @@ _FACTOR = 0xA0761D6478BD642F
 #: hash of the token that ends each text
 _END = 0
 _FILTER_BITS, _BITMAP_BITS = 27, 15
+_FILTER_SHIFTS = (64 - _FILTER_BITS, 64 - 2 * _FILTER_BITS)
 #: stands for a NULL id
 NO_ID = np.iinfo(np.int64).min
 
@@ -56,21 +57,29 @@ class Filter:
     """Tells most absent sequences from those of a table, to send fewer; it never misses a present one."""
 
     bits: np.ndarray
+    #: how far each of its slots is shifted in a sequence's hash
+    shifts: tuple[int, ...]
 
     @classmethod
     def of(cls, table: DataFrame) -> Filter:
-        slot = F.shiftrightunsigned("sequence", 64 - _FILTER_BITS)
-        part, place = F.shiftright(slot, _BITMAP_BITS), slot.bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
+        # a second slot makes false hits much rarer, unless the table fills most of the slots
+        shifts = _FILTER_SHIFTS if table.count() < 1 << (_FILTER_BITS - 1) else _FILTER_SHIFTS[:1]
+        mask = F.lit((1 << _FILTER_BITS) - 1)
+        slots = table.select(F.explode(F.array(*(F.shiftrightunsigned("sequence", x).bitwiseAND(mask) for x in shifts))).alias("slot"))
+        part, place = F.shiftright("slot", _BITMAP_BITS), F.col("slot").bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
         # one bitmap of 16 MB in all, whatever the size of the table
-        found = table.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits")).toArrow()
+        found = slots.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits")).toArrow()
         bits = np.zeros((1 << (_FILTER_BITS - _BITMAP_BITS), 1 << (_BITMAP_BITS - 3)), np.uint8)
         for k, x in zip(found["part"].to_pylist(), found["bits"], strict=True):
             bits[k] = np.frombuffer(x.as_buffer(), np.uint8)
-        return cls(bits.ravel())
+        return cls(bits.ravel(), shifts)
 
     def may_hold(self, sequences: np.ndarray) -> np.ndarray:
-        slot = sequences >> np.uint64(64 - _FILTER_BITS)
-        return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        held = np.ones(len(sequences), bool)
+        for shift in self.shifts:
+            slot = sequences[held] >> np.uint64(shift) & np.uint64((1 << _FILTER_BITS) - 1)
+            held[held] = (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return held
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -197,7 +206,8 @@ def _values(texts: DataFrame, tokens: DataFrame, total: int) -> DataFrame:
             every = every.unionAll(part)
         sums = [F.sum(x).alias(x) for x in ("n", "value")]
         # sequences used only as contexts have no count here, so they always go through the shuffle
-        return stored(every.groupBy("sequence").agg(*sums, F.max("times").alias("times")), "sequence-values")
+        with shuffles_removed(texts.sparkSession):
+            return stored(every.groupBy("sequence").agg(*sums, F.max("times").alias("times")), "sequence-values")
 
 
 def scored(documents: DataFrame, held_out: str = "held_out") -> DataFrame:

@@ -12,8 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tabwise.llm import memory
-
 _RANDOM = np.random.Generator(np.random.PCG64(20240613))
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -40,13 +38,6 @@ class _Powers:
             up[0] = down[0] = 1
             cls.up, cls.down = np.multiply.accumulate(up), np.multiply.accumulate(down)
 
-    @classmethod
-    def forget(cls) -> None:
-        cls.up = cls.down = np.ones(1, np.uint64)
-
-
-memory.clears(_Powers.forget)
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the differences of 64-bit values over all their bits."""

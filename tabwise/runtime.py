@@ -51,6 +51,21 @@ def _stored_in(folder: str, table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Has Spark remove the shuffled files of each query in the block when the query ends, not some time later."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Gives a function like :func:`stored`, whose tables last until the block ends.
@@ -61,7 +76,8 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
 
     def store(table: DataFrame, purpose: str) -> DataFrame:
         made.append(fresh_folder(spark, purpose))
-        return _stored_in(made[-1], table)
+        with shuffles_removed(spark):
+            return _stored_in(made[-1], table)
 
     try:
         yield store

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tabwise.llm.leaks import GAP, LEAST_SCORE, MATCH, MISMATCH, align, leaked_items, without_leaks
 from tabwise.llm.pages import labelled_pages, main_text, read_blocks, train
 from tabwise.llm.quality import judged
+from tabwise.llm.suffix_tree import Filter
 from tabwise.llm.suffix_tree import scored as likelihood
 from tabwise.llm.toxicity import ToxicityModel, _logistic, fit_on_labels, word_codes
 from tabwise.llm.toxicity import scored as toxicity
@@ -138,6 +139,14 @@ def test_rare_contexts_count_in_large_corpora(spark):
     assert found[1000].score > found[1001].score + 2
 
 
+def test_filter_lets_few_absent_sequences_through(spark):
+    hashes = spark.range(3_000_000).select("id", F.xxhash64("id").alias("sequence"))
+    present, absent = (hashes.where(x).select("sequence") for x in ("id < 2000000", "id >= 2000000"))
+    held = Filter.of(present)
+    assert held.may_hold(present.toArrow()["sequence"].to_numpy().view(np.uint64)).all()
+    assert held.may_hold(absent.toArrow()["sequence"].to_numpy().view(np.uint64)).mean() < 0.005
+
+
 def test_page_text_on_unseen_layouts(spark):
     model = train(labelled_pages(400))
     right = total = 0
